@@ -99,10 +99,10 @@ def running_sums(
     bucket: Column,
 ) -> DataFrame:
     """Add, per name in ``values``, the sum of that value over all rows of the key up to and
-    including this one in ``order``."""
+    including this one in ``order``. Null values count as 0."""
     d = df.withColumn(_BUCKET, bucket)
     tmp = {name: f"_seq_v_{i}" for i, name in enumerate(values)}
-    d = d.select("*", *[values[name].alias(tmp[name]) for name in values])
+    d = d.select("*", *[F.coalesce(values[name], F.lit(0)).alias(tmp[name]) for name in values])
     w = Window.partitionBy(key, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = d.select(
         *[F.col(c) for c in df.columns],
@@ -144,4 +144,4 @@ def with_neighbor_plain(
 def running_sums_plain(df: DataFrame, key: str, order: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     """The single-window form of :func:`running_sums`."""
     w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select("*", *[F.sum(v).over(w).alias(n) for n, v in values.items()])
+    return df.select("*", *[F.sum(F.coalesce(v, F.lit(0))).over(w).alias(n) for n, v in values.items()])
