@@ -18,12 +18,23 @@ from vitrine.tables import ShopTables
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+def shop_job(job: Job) -> Job:
+    """Mark a function of (spark, path) as a runnable job, listed by :func:`all_jobs`."""
+    job.is_shop_job = True
+    return job
+
+
 def _on_tables(report: Callable[[ShopTables], DataFrame]) -> Job:
     @functools.wraps(report)
     def job(spark: SparkSession, path: str) -> DataFrame:
         return report(ShopTables.from_path(spark, path))
 
-    return job
+    return shop_job(job)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job of this module by name."""
+    return {n: f for n, f in globals().items() if not n.startswith("_") and getattr(f, "is_shop_job", False)}
 
 
 # Traffic sources and channels
