@@ -104,3 +104,58 @@ user_visit_summary = _on_tables(loyalty.user_visit_summary)
 approx_daily_unique_visitors = _on_tables(approx.approx_daily_unique_visitors)
 approx_distinct_users_by_channel_month = _on_tables(approx.approx_distinct_users_by_channel_month)
 approx_return_gap_quantiles = _on_tables(approx.approx_return_gap_quantiles)
+
+
+# Loaders: each run writes below a new folder of the shared work folder and returns the clean table.
+def _run_folder(spark: SparkSession, job: str) -> str:
+    from vitrine.session import work_dir
+    from vitrine.sources.raw import new_run_folder
+
+    return new_run_folder(work_dir(spark), job)
+
+
+@shop_job
+def load_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Validate raw visit files into one clean row per visit (see :func:`vitrine.sources.loaders.load_sessions`)."""
+    from vitrine.sources import loaders
+    from vitrine.sources.raw import read_raw
+    from vitrine.tables import SESSIONS, table_path
+
+    raw = read_raw(spark, table_path(path, SESSIONS), SESSIONS)
+    return loaders.load_sessions(raw, _run_folder(spark, "load_sessions")).clean
+
+
+@shop_job
+def load_pageviews(spark: SparkSession, path: str) -> DataFrame:
+    """Validate raw hit files into one clean row per hit, reporting hits of unknown visits."""
+    from vitrine.sources import loaders
+    from vitrine.sources.raw import read_raw
+    from vitrine.tables import PAGEVIEWS, SESSIONS, table_path
+
+    raw = read_raw(spark, table_path(path, PAGEVIEWS), PAGEVIEWS)
+    sessions = read_raw(spark, table_path(path, SESSIONS), SESSIONS)
+    return loaders.load_pageviews(raw, sessions, _run_folder(spark, "load_pageviews")).clean
+
+
+@shop_job
+def load_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Validate raw order files against their items into one clean row per order."""
+    from vitrine.sources import loaders
+    from vitrine.sources.raw import read_raw
+    from vitrine.tables import ITEMS, ORDERS, table_path
+
+    raw = read_raw(spark, table_path(path, ORDERS), ORDERS)
+    items = read_raw(spark, table_path(path, ITEMS), ITEMS)
+    return loaders.load_orders(raw, items, _run_folder(spark, "load_orders")).clean
+
+
+@shop_job
+def load_refunds(spark: SparkSession, path: str) -> DataFrame:
+    """Validate refund payments against sold items into one clean row per refund."""
+    from vitrine.sources import loaders
+    from vitrine.sources.raw import read_raw
+    from vitrine.tables import ITEMS, REFUNDS, table_path
+
+    raw = read_raw(spark, table_path(path, REFUNDS), REFUNDS)
+    items = read_raw(spark, table_path(path, ITEMS), ITEMS)
+    return loaders.load_refunds(raw, items, _run_folder(spark, "load_refunds")).clean
