@@ -159,3 +159,17 @@ def load_refunds(spark: SparkSession, path: str) -> DataFrame:
     raw = read_raw(spark, table_path(path, REFUNDS), REFUNDS)
     items = read_raw(spark, table_path(path, ITEMS), ITEMS)
     return loaders.load_refunds(raw, items, _run_folder(spark, "load_refunds")).clean
+
+
+@shop_job
+def data_quality_report(spark: SparkSession, path: str, limits: dict[str, int] | None = None) -> DataFrame:
+    """Count each kind of dirt in the shop tables, write the report as a table, and fail the run
+    when a check exceeds its limit in ``limits`` (no limits by default)."""
+    from vitrine.plans import quality
+
+    report = quality.data_quality_report(ShopTables.from_path(spark, path))
+    out = f"{_run_folder(spark, 'data_quality_report')}/report"
+    report.write.mode("errorifexists").parquet(out)
+    written = spark.read.parquet(out)
+    quality.enforce_limits(written, limits or {})
+    return written

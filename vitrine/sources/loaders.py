@@ -39,14 +39,21 @@ def _null_checks(cols: Sequence[str]) -> list[tuple[str, Column]]:
     return [(f"null_{c}", F.col(c).isNull()) for c in cols]
 
 
-def split_good_bad(raw: DataFrame, key: str, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+def split_good_bad(
+    raw: DataFrame, key: str | Sequence[str], rules: Sequence[tuple[str, Column]]
+) -> tuple[DataFrame, DataFrame]:
     """Distinct rows of ``raw`` split into good rows (one per key) and bad rows with reasons."""
+    keys = [key] if isinstance(key, str) else list(key)
     cols = raw.columns
     distinct = raw.distinct()
-    versions = distinct.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_versions"))
-    checked = distinct.join(versions, distinct[key].eqNullSafe(versions["_key"]), "left").select(
-        *[distinct[c] for c in cols], F.col("_versions")
+    versions = distinct.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias("_versions")
     )
+    cond = None
+    for i, k in enumerate(keys):
+        c = distinct[k].eqNullSafe(versions[f"_key{i}"])
+        cond = c if cond is None else cond & c
+    checked = distinct.join(versions, cond, "left").select(*[distinct[c] for c in cols], F.col("_versions"))
     reasons = F.concat(
         _checks(rules), F.when(F.col("_versions") > 1, F.array(F.lit(CONFLICT))).otherwise(F.array().cast("array<string>"))
     )
@@ -61,6 +68,20 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def session_rules() -> list[tuple[str, Column]]:
+    """Row checks of visits: ids, user and time present; flag 0/1; a known device."""
+    return [
+        *_null_checks(["website_session_id", "user_id", "created_at"]),
+        ("bad_is_repeat_session", ~F.coalesce(F.col("is_repeat_session").isin(0, 1), F.lit(False))),
+        ("bad_device_type", ~F.coalesce(F.lower(F.col("device_type")).isin("desktop", "mobile"), F.lit(False))),
+    ]
+
+
+def normalise_sessions(good: DataFrame) -> DataFrame:
+    """Lower-case the UTM fields and the device; everything else is kept exactly."""
+    return good.withColumns({c: F.lower(F.col(c)) for c in ("utm_source", "utm_campaign", "utm_content", "device_type")})
+
+
 def load_sessions(raw: DataFrame, out_dir: str) -> LoadResult:
     """Clean visits: one row per website_session_id.
 
@@ -68,13 +89,8 @@ def load_sessions(raw: DataFrame, out_dir: str) -> LoadResult:
     mobile. Good rows keep their values, with utm_source, utm_campaign, utm_content and device_type
     lower-cased; http_referer is kept exactly.
     """
-    rules = [
-        *_null_checks(["website_session_id", "user_id", "created_at"]),
-        ("bad_is_repeat_session", ~F.coalesce(F.col("is_repeat_session").isin(0, 1), F.lit(False))),
-        ("bad_device_type", ~F.coalesce(F.lower(F.col("device_type")).isin("desktop", "mobile"), F.lit(False))),
-    ]
-    good, bad = split_good_bad(raw.select(*SCHEMAS[SESSIONS].fieldNames()), "website_session_id", rules)
-    clean = good.withColumns({c: F.lower(F.col(c)) for c in ("utm_source", "utm_campaign", "utm_content", "device_type")})
+    good, bad = split_good_bad(raw.select(*SCHEMAS[SESSIONS].fieldNames()), "website_session_id", session_rules())
+    clean = normalise_sessions(good)
     return LoadResult(_write(clean, f"{out_dir}/clean"), _write(bad, f"{out_dir}/quarantine"), {})
 
 
