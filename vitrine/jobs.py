@@ -173,3 +173,21 @@ def data_quality_report(spark: SparkSession, path: str, limits: dict[str, int] |
     written = spark.read.parquet(out)
     quality.enforce_limits(written, limits or {})
     return written
+
+
+@shop_job
+def backfill_quarterly_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Backfill quarterly unit economics quarter by quarter into a partitioned table (resumable)."""
+    from vitrine.plans import reports
+
+    table = _run_folder(spark, "backfill_quarterly_reports")
+    return reports.backfill_quarterly_reports(spark, ShopTables.from_path(spark, path), table)
+
+
+@shop_job
+def analysis_report_suite(spark: SparkSession, path: str) -> DataFrame:
+    """Run every report for the analysis period, each written to its own folder; returns the index."""
+    from vitrine.plans import reports
+
+    out = _run_folder(spark, "analysis_report_suite")
+    return reports.analysis_report_suite(spark, ShopTables.from_path(spark, path), out)
