@@ -191,3 +191,54 @@ def analysis_report_suite(spark: SparkSession, path: str) -> DataFrame:
 
     out = _run_folder(spark, "analysis_report_suite")
     return reports.analysis_report_suite(spark, ShopTables.from_path(spark, path), out)
+
+
+# Streaming jobs: read the table as a file stream, process all that is available, then return the
+# result table. Checkpoints and logs live in a new folder of the shared work folder.
+def _stream_result(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
+    result.write.mode("errorifexists").parquet(f"{folder}/result")
+    return spark.read.parquet(f"{folder}/result")
+
+
+@shop_job
+def stream_entry_page_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Visits per landing page kept current from the page-hit stream."""
+    from vitrine.streaming import common, entry_pages
+    from vitrine.tables import PAGEVIEWS
+
+    out = _run_folder(spark, "stream_entry_page_counts")
+    common.run_to_end(entry_pages.start_entry_page_stream(spark, common.stream_path(path, PAGEVIEWS), out))
+    return _stream_result(spark, entry_pages.entry_page_counts(spark, out), out)
+
+
+@shop_job
+def stream_hourly_channel_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Visits per hour and channel kept current from the visit stream."""
+    from vitrine.streaming import common, hourly_channels
+    from vitrine.tables import SESSIONS
+
+    out = _run_folder(spark, "stream_hourly_channel_sessions")
+    common.run_to_end(*hourly_channels.start_hourly_channel_stream(spark, common.stream_path(path, SESSIONS), out))
+    return _stream_result(spark, hourly_channels.hourly_channel_sessions(spark, out), out)
+
+
+@shop_job
+def stream_session_revenue_upsert(spark: SparkSession, path: str) -> DataFrame:
+    """Per-visit order totals upserted from the order stream."""
+    from vitrine.streaming import common, session_revenue
+    from vitrine.tables import ORDERS
+
+    out = _run_folder(spark, "stream_session_revenue_upsert")
+    common.run_to_end(session_revenue.start_session_revenue_stream(spark, common.stream_path(path, ORDERS), out))
+    return session_revenue.session_revenue_table(spark, out)
+
+
+@shop_job
+def stream_checkout_step_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Daily visits and hits per checkout page kept current from the page-hit stream."""
+    from vitrine.streaming import checkout_steps, common
+    from vitrine.tables import PAGEVIEWS
+
+    out = _run_folder(spark, "stream_checkout_step_counts")
+    common.run_to_end(checkout_steps.start_checkout_stream(spark, common.stream_path(path, PAGEVIEWS), out))
+    return _stream_result(spark, checkout_steps.checkout_step_counts(spark, out), out)
