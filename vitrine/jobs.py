@@ -242,3 +242,11 @@ def stream_checkout_step_counts(spark: SparkSession, path: str) -> DataFrame:
     out = _run_folder(spark, "stream_checkout_step_counts")
     common.run_to_end(checkout_steps.start_checkout_stream(spark, common.stream_path(path, PAGEVIEWS), out))
     return _stream_result(spark, checkout_steps.checkout_step_counts(spark, out), out)
+
+
+@shop_job
+def order_propensity_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Score 2015 visits by their chance to order, learnt from 2012-2014 visits."""
+    from vitrine.plans import propensity
+
+    return propensity.order_propensity_scores(ShopTables.from_path(spark, path))
