@@ -68,6 +68,7 @@ session_funnel_flags = _on_tables(funnels.session_funnel_flags)
 funnel_by_landing_page = _on_tables(funnels.funnel_by_landing_page)
 gsearch_nonbrand_step_ratios = _on_tables(funnels.gsearch_nonbrand_step_ratios)
 product_page_funnels = _on_tables(funnels.product_page_funnels)
+product_page_visit_funnels = _on_tables(funnels.product_page_visit_funnels)
 billing_page_test = _on_tables(funnels.billing_page_test)
 
 # Seasonality
@@ -99,6 +100,7 @@ repeat_channel_conversion = _on_tables(loyalty.repeat_channel_conversion)
 customer_lifetime_value = _on_tables(loyalty.customer_lifetime_value)
 customer_lifetime_value_total_spend = _on_tables(loyalty.customer_lifetime_value_total_spend)
 user_visit_summary = _on_tables(loyalty.user_visit_summary)
+monthly_return_cohorts = _on_tables(loyalty.monthly_return_cohorts)
 
 # Approximate counts
 approx_daily_unique_visitors = _on_tables(approx.approx_daily_unique_visitors)

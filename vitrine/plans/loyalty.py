@@ -9,13 +9,14 @@ outside the period is not seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import channels as ch
+from vitrine.functions.calendar import month_start
 from vitrine.functions.period import ANALYSIS_PERIOD, Period
 from vitrine.functions.ratios import percent, ratio
-from vitrine.operators.rollups import MONEY_SUM, ORDER_ID, SESSION_ID, distinct_by, visits, visits_with_orders
+from vitrine.operators.rollups import MONEY_SUM, ORDER_ID, SESSION_ID, distinct_by, keep_period, visits, visits_with_orders
 from vitrine.operators.sequence import id_bucket, with_neighbor
 from vitrine.tables import ShopTables
 
@@ -297,6 +298,49 @@ FROM val JOIN life ON life.user_id = val.user_id
 """
 
 
+def monthly_return_cohorts(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Users grouped by the month of their first visit in the period, and how many of them visited
+    again 0, 1, 2, ... calendar months later, as counts and as a share of the group.
+
+    Visits are first cut to distinct (user, month) pairs, which collapses a user with thousands of
+    visits map-side to at most one row per month before anything is shuffled; the first month per
+    user is then a window over those few rows. Columns: cohort_month, months_after, users,
+    cohort_users, retained_share.
+    """
+    pairs = (
+        keep_period(shop.sessions, period)
+        .select(USER_ID, month_start("created_at").alias("_month"))
+        .distinct()
+    )
+    first = F.min("_month").over(Window.partitionBy(USER_ID))
+    offsets = pairs.select(
+        first.alias("cohort_month"),
+        F.months_between("_month", first).cast("int").alias("months_after"),
+    )
+    counts = offsets.groupBy("cohort_month", "months_after").agg(F.count(F.lit(1)).alias("users"))
+    sizes = counts.where(F.col("months_after") == 0).select("cohort_month", F.col("users").alias("cohort_users"))
+    return (
+        counts.join(sizes, "cohort_month")
+        .select("cohort_month", "months_after", "users", "cohort_users", ratio("users", "cohort_users").alias("retained_share"))
+        .orderBy("cohort_month", "months_after")
+    )
+
+
+MONTHLY_RETURN_COHORTS_SQL = """
+WITH p AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS m
+           FROM website_sessions WHERE created_at IS NOT NULL AND year(created_at) <> 2015),
+     f AS (SELECT user_id, min(m) AS cohort_month FROM p GROUP BY 1),
+     c AS (SELECT f.cohort_month,
+                  CAST((year(p.m) * 12 + month(p.m)) - (year(f.cohort_month) * 12 + month(f.cohort_month)) AS INTEGER) AS months_after,
+                  count(*) AS users
+           FROM p JOIN f USING (user_id) GROUP BY 1, 2),
+     s AS (SELECT cohort_month, users AS cohort_users FROM c WHERE months_after = 0)
+SELECT c.cohort_month, c.months_after, c.users, s.cohort_users, CAST(c.users AS DOUBLE) / s.cohort_users AS retained_share
+FROM c JOIN s USING (cohort_month)
+ORDER BY 1, 2
+"""
+
+
 def user_visit_summary(shop: ShopTables) -> DataFrame:
     """One row per visitor of the visits table (whole history): visits, returning visits, first and
     last visit time, orders and spend. Columns: user_id, sessions, repeat_sessions, first_visit_at,
