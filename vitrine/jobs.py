@@ -62,6 +62,8 @@ landing_page_conversion = _on_tables(content.landing_page_conversion)
 page_transition_counts = _on_tables(content.page_transition_counts)
 landing_page_test_results = _on_tables(content.landing_page_test_results)
 sessionize_hits_by_gap = _on_tables(visits.sessionize_hits_by_gap)
+session_duration_profile = _on_tables(visits.session_duration_profile)
+landing_page_test_by_device = _on_tables(content.landing_page_test_by_device)
 
 # Funnels
 session_funnel_flags = _on_tables(funnels.session_funnel_flags)
@@ -87,6 +89,8 @@ product_cross_sell = _on_tables(commerce.product_cross_sell)
 order_facts = _on_tables(commerce.order_facts)
 top_customers_by_revenue = _on_tables(commerce.top_customers_by_revenue)
 revenue_by_channel_quarter = _on_tables(commerce.revenue_by_channel_quarter)
+refund_lag_days = _on_tables(commerce.refund_lag_days)
+order_basket_size_by_channel = _on_tables(commerce.order_basket_size_by_channel)
 
 # Repeat visitors and lifetime value
 user_next_visit = _on_tables(loyalty.user_next_visit)

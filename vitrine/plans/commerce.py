@@ -371,3 +371,133 @@ SELECT year(v.created_at) AS yr, quarter(v.created_at) AS qtr, v.channel_group,
 FROM v LEFT JOIN o ON o.website_session_id = v.website_session_id
 GROUP BY 1, 2, 3
 """
+
+
+def refund_lag_days(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Per product and (year, quarter) of the sale: items sold, items refunded, and how many calendar
+    days after the sale the first refund of an item came (median, 90th percentile, longest).
+
+    Shows how long refund exposure lasts after a sale. Percentiles are nearest-rank: the smallest lag
+    that at least that share of the refunded items (those with a known refund time) do not exceed.
+    Refunds come within weeks, so lags take few values: items are counted per (product, quarter, lag)
+    with map-side partial aggregation and the percentiles are read off that small histogram, so the
+    lags of a group are never gathered into one task.
+    Columns: product_id, yr, qtr, items_sold, refunded_items, refund_rate (× 100),
+    median_lag_days, p90_lag_days, max_lag_days.
+    """
+    items = distinct_by(keep_period(shop.items, period), ITEM_ID, ["created_at", "product_id"])
+    refunds = distinct_by(shop.refunds, "order_item_refund_id", [ITEM_ID, F.col("created_at").alias("refunded_at")])
+    first_refund = refunds.groupBy(ITEM_ID).agg(F.min("refunded_at").alias("refunded_at"), F.lit(True).alias("_refunded"))
+    lag = F.datediff(F.to_date("refunded_at"), F.to_date("created_at"))
+    group = ["product_id", "yr", "qtr"]
+    hist = (
+        items.join(first_refund, ITEM_ID, "left")
+        .groupBy("product_id", year_of("created_at").alias("yr"), quarter_of("created_at").alias("qtr"), lag.alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_refunded").isNotNull()).alias("_refunded"))
+    )
+    timed = F.when(F.col("lag_days").isNotNull(), F.col("_n")).otherwise(F.lit(0))
+    w = Window.partitionBy(*group).orderBy("lag_days")
+    hist = hist.withColumns(
+        {
+            "_cum": F.sum(timed).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_timed": F.sum(timed).over(Window.partitionBy(*group)),
+        }
+    )
+
+    def nearest_rank(num: int, den: int):
+        # Smallest lag whose running count reaches ceil(timed * num / den), in integer arithmetic.
+        need = F.floor((F.col("_timed") * num + (den - 1)) / den)
+        return F.min(F.when(F.col("lag_days").isNotNull() & (F.col("_cum") >= need), F.col("lag_days")))
+
+    agg = hist.groupBy(*group).agg(
+        F.sum("_n").alias("items_sold"),
+        F.sum("_refunded").alias("refunded_items"),
+        nearest_rank(1, 2).alias("median_lag_days"),
+        nearest_rank(9, 10).alias("p90_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+    )
+    return agg.select(
+        *group,
+        "items_sold",
+        "refunded_items",
+        percent("refunded_items", "items_sold").alias("refund_rate"),
+        "median_lag_days",
+        "p90_lag_days",
+        "max_lag_days",
+    ).orderBy(*group)
+
+
+REFUND_LAG_DAYS_SQL = """
+WITH i AS (SELECT DISTINCT order_item_id, created_at, product_id FROM order_items
+           WHERE created_at IS NOT NULL AND year(created_at) <> 2015),
+     r AS (SELECT order_item_id, min(created_at) AS refunded_at FROM order_item_refunds GROUP BY 1),
+     l AS (SELECT i.product_id, year(i.created_at) AS yr, quarter(i.created_at) AS qtr, i.order_item_id,
+                  r.order_item_id IS NOT NULL AS refunded,
+                  date_diff('day', CAST(i.created_at AS DATE), CAST(r.refunded_at AS DATE)) AS lag
+           FROM i LEFT JOIN r ON r.order_item_id = i.order_item_id),
+     g AS (SELECT product_id, yr, qtr, count(*) AS items_sold, count(*) FILTER (WHERE refunded) AS refunded_items
+           FROM l GROUP BY 1, 2, 3),
+     k AS (SELECT product_id, yr, qtr, lag,
+                  row_number() OVER (PARTITION BY product_id, yr, qtr ORDER BY lag) AS rn,
+                  count(*) OVER (PARTITION BY product_id, yr, qtr) AS timed
+           FROM l WHERE lag IS NOT NULL),
+     s AS (SELECT product_id, yr, qtr, min(lag) FILTER (WHERE rn >= (timed + 1) // 2) AS median_lag_days,
+                  min(lag) FILTER (WHERE rn >= (9 * timed + 9) // 10) AS p90_lag_days, max(lag) AS max_lag_days
+           FROM k GROUP BY 1, 2, 3)
+SELECT g.product_id, g.yr, g.qtr, g.items_sold, g.refunded_items,
+       CAST(g.refunded_items AS DOUBLE) / g.items_sold * 100 AS refund_rate,
+       s.median_lag_days, s.p90_lag_days, s.max_lag_days
+FROM g LEFT JOIN s ON s.product_id IS NOT DISTINCT FROM g.product_id AND s.yr = g.yr AND s.qtr = g.qtr
+"""
+
+
+def order_basket_size_by_channel(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Per (year, quarter) of the order and channel group of its visit: orders, items bought, items per
+    order, and orders with two or more items (count and share × 100), to follow cross-selling by channel.
+
+    Orders are summed per visit before the visit's channel is joined, so the join pairs unique keys.
+    Orders of unknown visits are left out.
+    Columns: yr, qtr, channel_group, orders, items, items_per_order, multi_item_orders, multi_item_rate.
+    """
+    o = distinct_by(keep_period(shop.orders, period), ORDER_ID, [SESSION_ID, "created_at", "items_purchased"])
+    per_visit = o.groupBy(SESSION_ID, year_of("created_at").alias("yr"), quarter_of("created_at").alias("qtr")).agg(
+        F.count(F.lit(1)).alias("_o"),
+        F.sum("items_purchased").alias("_i"),
+        F.count_if(F.col("items_purchased") >= 2).alias("_m"),
+    )
+    v = visits(shop.sessions, None, [ch.channel_group().alias("channel_group")])
+    agg = (
+        per_visit.join(v, SESSION_ID, "inner")
+        .groupBy("yr", "qtr", "channel_group")
+        .agg(F.sum("_o").alias("orders"), F.sum("_i").alias("items"), F.sum("_m").alias("multi_item_orders"))
+    )
+    return agg.select(
+        "yr",
+        "qtr",
+        "channel_group",
+        "orders",
+        "items",
+        ratio("items", "orders").alias("items_per_order"),
+        "multi_item_orders",
+        percent("multi_item_orders", "orders").alias("multi_item_rate"),
+    ).orderBy("yr", "qtr", "channel_group")
+
+
+ORDER_BASKET_SIZE_BY_CHANNEL_SQL = """
+WITH o AS (SELECT DISTINCT order_id, website_session_id, created_at, items_purchased FROM shop_orders
+           WHERE created_at IS NOT NULL AND year(created_at) <> 2015),
+     v AS (SELECT DISTINCT website_session_id,
+                  CASE WHEN utm_source IS NULL AND http_referer IN ('https://www.gsearch.com', 'https://www.bsearch.com')
+                            THEN 'organic_search'
+                       WHEN lower(utm_campaign) = 'nonbrand' THEN 'paid_nonbrand'
+                       WHEN lower(utm_campaign) = 'brand' THEN 'paid_brand'
+                       WHEN utm_source IS NULL AND http_referer IS NULL THEN 'direct_type_in'
+                       WHEN lower(utm_source) = 'socialbook' THEN 'paid_social' END AS channel_group
+           FROM website_sessions)
+SELECT year(o.created_at) AS yr, quarter(o.created_at) AS qtr, v.channel_group, count(*) AS orders,
+       sum(o.items_purchased) AS items, CAST(sum(o.items_purchased) AS DOUBLE) / count(*) AS items_per_order,
+       count(*) FILTER (WHERE o.items_purchased >= 2) AS multi_item_orders,
+       CAST(count(*) FILTER (WHERE o.items_purchased >= 2) AS DOUBLE) / count(*) * 100 AS multi_item_rate
+FROM o JOIN v ON v.website_session_id = o.website_session_id
+GROUP BY 1, 2, 3
+"""

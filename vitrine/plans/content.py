@@ -20,6 +20,7 @@ from vitrine.operators.rollups import (
     first_touch,
     keep_period,
     orders_per_session,
+    visits,
 )
 from vitrine.operators.sequence import id_bucket, with_neighbor
 from vitrine.tables import ShopTables
@@ -293,3 +294,54 @@ SELECT t.url AS landing_page, count(*) AS sessions, count(*) FILTER (WHERE t.n =
 FROM t LEFT JOIN o ON o.website_session_id = t.website_session_id
 GROUP BY 1
 """
+
+
+def landing_page_test_by_device(shop: ShopTables, page_a: str = "/home", page_b: str = "/lander-1") -> DataFrame:
+    """The two-landing-page readout split by device: desktop visits order about twice as often as
+    mobile ones, so a different device mix in the two arms can move the overall result.
+
+    Same window and measures as :func:`landing_page_test_results` (from the first to the last landing
+    on ``page_b``); each visit's device comes from its visit row (null when it has none), so the
+    per-device rows add up to the overall readout.
+    Columns: device_type, landing_page, sessions, bounced_sessions, orders, bounce_rate, conv_rate.
+    """
+    landed = first_touch(shop.pageviews).select(SESSION_ID, "landing_page", "first_hit_at", "hits")
+    on_b = landed.where(F.col("landing_page") == page_b)
+    start = on_b.select(F.min("first_hit_at")).scalar()
+    end = on_b.select(F.max("first_hit_at")).scalar()
+    tested = landed.where(F.col("landing_page").isin(page_a, page_b) & F.col("first_hit_at").between(start, end))
+    device = visits(shop.sessions, None, ["device_type"])
+    joined = tested.join(device, SESSION_ID, "left").join(
+        orders_per_session(shop.orders).select(SESSION_ID, "orders"), SESSION_ID, "left"
+    )
+    return (
+        joined.groupBy("device_type", "landing_page")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.col("hits") == 1).alias("bounced_sessions"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        )
+        .withColumns(
+            {"bounce_rate": percent("bounced_sessions", "sessions"), "conv_rate": percent("orders", "sessions")}
+        )
+        .orderBy("device_type", "landing_page")
+    )
+
+
+LANDING_PAGE_TEST_BY_DEVICE_SQL = """
+WITH f AS (SELECT website_session_id, arg_min(pageview_url, website_pageview_id) AS url,
+                  arg_min(created_at, website_pageview_id) AS ts,
+                  count(DISTINCT website_pageview_id) AS n
+           FROM website_pageviews GROUP BY 1),
+     w AS (SELECT min(ts) AS lo, max(ts) AS hi FROM f WHERE url = '/lander-1'),
+     t AS (SELECT f.* FROM f, w WHERE f.url IN ('/home', '/lander-1') AND f.ts BETWEEN w.lo AND w.hi),
+     d AS (SELECT DISTINCT website_session_id, device_type FROM website_sessions),
+     o AS (SELECT website_session_id, count(DISTINCT order_id) AS orders FROM shop_orders GROUP BY 1)
+SELECT d.device_type, t.url AS landing_page, count(*) AS sessions,
+       count(*) FILTER (WHERE t.n = 1) AS bounced_sessions, coalesce(sum(o.orders), 0) AS orders,
+       CAST(count(*) FILTER (WHERE t.n = 1) AS DOUBLE) / count(*) * 100 AS bounce_rate,
+       CAST(coalesce(sum(o.orders), 0) AS DOUBLE) / count(*) * 100 AS conv_rate
+FROM t LEFT JOIN d ON d.website_session_id = t.website_session_id
+       LEFT JOIN o ON o.website_session_id = t.website_session_id
+GROUP BY 1, 2
+"""
