@@ -62,3 +62,32 @@ def test_visit_numbers_across_days(spark):
     df = spark.createDataFrame(rows, "k long, id long, ts string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
     out = {(r.k, r.id): r.visit_no for r in with_visit_numbers(df, "k", "ts", "id").collect()}
     assert out == {(1, 1): 1, (1, 2): 1, (1, 3): 2, (1, 4): 3, (1, 5): 3, (2, 6): 1}
+
+
+def test_visit_numbers_drop_exact_copies_and_keep_null_keys(spark):
+    # Copied rows count once; a row that shares (ts, id) but differs elsewhere is no copy; a null key
+    # numbers its own visits.
+    rows = [
+        (1, 1, "2013-01-01 10:00:00", "/home"),
+        (1, 1, "2013-01-01 10:00:00", "/home"),  # exact copy
+        (1, 2, "2013-01-01 11:00:00", "/products"),
+        (1, 2, "2013-01-01 11:00:00", "/products"),  # exact copy
+        (1, 3, "2013-01-01 11:10:00", "/cart"),
+        (None, 7, "2013-01-01 09:00:00", "/home"),
+        (None, 7, "2013-01-01 09:00:00", "/home"),  # exact copy
+        (None, 8, "2013-01-01 12:00:00", "/home"),
+    ]
+    df = spark.createDataFrame(rows, "k long, id long, ts string, url string").withColumn(
+        "ts", F.col("ts").cast("timestamp_ntz")
+    )
+    got = sorted(
+        ((r.k, r.id, r.url, r.visit_no) for r in with_visit_numbers(df, "k", "ts", "id", drop_copies=True).collect()),
+        key=lambda t: (t[0] is None, t[0] or 0, t[1]),
+    )
+    assert got == [
+        (1, 1, "/home", 1),
+        (1, 2, "/products", 2),
+        (1, 3, "/cart", 2),
+        (None, 7, "/home", 1),
+        (None, 8, "/home", 2),
+    ]

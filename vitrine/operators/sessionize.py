@@ -4,10 +4,15 @@ Hits of a key are ordered by (time, id); a new visit starts at the first hit and
 comes more than ``gap`` after the previous one. The visit number is a running count of starts, which
 is computed per (key, day) and completed from a per-day summary, so a key that holds years of hits
 (a monitoring robot reusing one visit) is processed as many day-sized pieces, not one task.
+
+The hits are shuffled once, by (key, day). The per-day summary is aggregated on that partitioning
+and joined back on the same columns, so only the small summary moves again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,24 +24,41 @@ def _after_gap(later, earlier, gap_seconds: int):
 
 
 def with_visit_numbers(
-    hits: DataFrame, key: str, ts: str, order_id: str, gap_seconds: int = 1800, out: str = "visit_no"
+    hits: DataFrame,
+    key: str,
+    ts: str,
+    order_id: str,
+    gap_seconds: int = 1800,
+    out: str = "visit_no",
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... numbering the gap-separated visits of each ``key`` in time order.
 
-    ``(ts, order_id)`` must be unique within a key and ``ts`` not null.
+    ``ts`` must not be null and ``(ts, order_id)`` must be unique within a key, except that with
+    ``drop_copies`` exact copies of a row are allowed and dropped: ordered by every column they sit
+    next to each other inside their (key, day) window, so removing them costs no shuffle of its own.
+    A null key is a key of its own.
     """
-    b = "_gs_b"
-    d = hits.withColumn(b, day_bucket(ts))
-    w = Window.partitionBy(key, b).orderBy(F.col(ts), F.col(order_id))
+    cols = hits.columns
+    kv, kn, b = "_gs_kv", "_gs_kn", "_gs_b"
+    part = [kv, kn, b]
+    # The key enters as (value or 0, is null) so the join back below is a plain equi-join on the
+    # very columns the hits are partitioned by, which keeps that join from shuffling the hits again.
+    d = hits.withColumns({kv: F.coalesce(F.col(key), F.lit(0)), kn: F.col(key).isNull(), b: day_bucket(ts)})
+    order = [F.col(ts), F.col(order_id)]
+    if drop_copies:
+        order += [F.col(c) for c in cols if c not in (ts, order_id)]
+    w = Window.partitionBy(*part).orderBy(*order)
+    if drop_copies:
+        same = reduce(lambda x, y: x & y, [F.lag(F.col(c)).over(w).eqNullSafe(F.col(c)) for c in cols])
+        d = d.withColumn("_gs_copy", same).where(~F.col("_gs_copy")).drop("_gs_copy")
     prev = F.lag(F.col(ts)).over(w)
     d = d.withColumn("_gs_start", (prev.isNull() | _after_gap(F.col(ts), prev, gap_seconds)).cast("long"))
     d = d.withColumn("_gs_c", F.sum("_gs_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     # Per (key, day): first and last hit time and tentative starts (the first hit always counts one).
-    days = d.groupBy(F.col(key).alias("_gs_k"), F.col(b).alias("_gs_day")).agg(
-        F.min(ts).alias("_gs_first"), F.max(ts).alias("_gs_last"), F.sum("_gs_start").alias("_gs_n")
-    )
-    wd = Window.partitionBy("_gs_k").orderBy("_gs_day")
+    days = d.groupBy(*part).agg(F.min(ts).alias("_gs_first"), F.max(ts).alias("_gs_last"), F.sum("_gs_start").alias("_gs_n"))
+    wd = Window.partitionBy(kv, kn).orderBy(b)
     prev_last = F.lag("_gs_last").over(wd)
     days = days.withColumn(
         "_gs_first_start", (prev_last.isNull() | _after_gap(F.col("_gs_first"), prev_last, gap_seconds)).cast("long")
@@ -44,8 +66,8 @@ def with_visit_numbers(
     days = days.withColumn("_gs_real", F.col("_gs_n") - 1 + F.col("_gs_first_start"))
     days = days.withColumn(
         "_gs_off", F.coalesce(F.sum("_gs_real").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_gs_k", "_gs_day", "_gs_first_start", "_gs_off")
+    ).select(*part, "_gs_first_start", "_gs_off")
 
-    joined = d.join(days, d[key].eqNullSafe(days["_gs_k"]) & (d[b] == days["_gs_day"]), "inner")
+    joined = d.join(days, part, "inner")
     number = (F.col("_gs_c") - 1 + F.col("_gs_first_start") + F.col("_gs_off")).cast("int")
-    return joined.select(*[F.col(c) for c in hits.columns], number.alias(out))
+    return joined.select(*[F.col(c) for c in cols], number.alias(out))

@@ -252,6 +252,21 @@ GROUP BY 1, 2
 """
 
 
+def _test_arm_visits(shop: ShopTables, page_a: str, page_b: str) -> DataFrame:
+    """Visits landing on ``page_a`` or ``page_b`` from the first to the last landing on ``page_b``.
+
+    The window bounds are one global aggregate, a single row, so they are broadcast and applied as a
+    filter inside the same job instead of being fetched to the driver first.
+    """
+    landed = first_touch(shop.pageviews).select(SESSION_ID, "landing_page", "first_hit_at", "hits")
+    bounds = landed.where(F.col("landing_page") == page_b).agg(
+        F.min("first_hit_at").alias("_lo"), F.max("first_hit_at").alias("_hi")
+    )
+    arms = landed.where(F.col("landing_page").isin(page_a, page_b))
+    inside = F.col("first_hit_at").between(F.col("_lo"), F.col("_hi"))
+    return arms.join(F.broadcast(bounds), inside, "inner").drop("_lo", "_hi")
+
+
 def landing_page_test_results(shop: ShopTables, page_a: str = "/home", page_b: str = "/lander-1") -> DataFrame:
     """A/B readout of two landing pages over the time both were live.
 
@@ -259,11 +274,7 @@ def landing_page_test_results(shop: ShopTables, page_a: str = "/home", page_b: s
     in the window, bounced visits, orders, bounce and conversion rates (× 100).
     Columns: landing_page, sessions, bounced_sessions, orders, bounce_rate, conv_rate.
     """
-    landed = first_touch(shop.pageviews).select(SESSION_ID, "landing_page", "first_hit_at", "hits")
-    on_b = landed.where(F.col("landing_page") == page_b)
-    start = on_b.select(F.min("first_hit_at")).scalar()
-    end = on_b.select(F.max("first_hit_at")).scalar()
-    tested = landed.where(F.col("landing_page").isin(page_a, page_b) & F.col("first_hit_at").between(start, end))
+    tested = _test_arm_visits(shop, page_a, page_b)
     joined = tested.join(orders_per_session(shop.orders).select(SESSION_ID, "orders"), SESSION_ID, "left")
     return (
         joined.groupBy("landing_page")
@@ -305,11 +316,7 @@ def landing_page_test_by_device(shop: ShopTables, page_a: str = "/home", page_b:
     per-device rows add up to the overall readout.
     Columns: device_type, landing_page, sessions, bounced_sessions, orders, bounce_rate, conv_rate.
     """
-    landed = first_touch(shop.pageviews).select(SESSION_ID, "landing_page", "first_hit_at", "hits")
-    on_b = landed.where(F.col("landing_page") == page_b)
-    start = on_b.select(F.min("first_hit_at")).scalar()
-    end = on_b.select(F.max("first_hit_at")).scalar()
-    tested = landed.where(F.col("landing_page").isin(page_a, page_b) & F.col("first_hit_at").between(start, end))
+    tested = _test_arm_visits(shop, page_a, page_b)
     device = visits(shop.sessions, None, ["device_type"])
     joined = tested.join(device, SESSION_ID, "left").join(
         orders_per_session(shop.orders).select(SESSION_ID, "orders"), SESSION_ID, "left"

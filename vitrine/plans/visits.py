@@ -17,8 +17,10 @@ def sessionize_hits_by_gap(shop: ShopTables, gap_minutes: int = 30) -> DataFrame
     website_session_id, visit_no (1, 2, ... in time order), first_hit_id, started_at, ended_at, hits,
     landing_page (URL of the visit's first hit by time, then id).
     """
-    hits = shop.pageviews.select(SESSION_ID, PAGEVIEW_ID, "created_at", "pageview_url").dropDuplicates([PAGEVIEW_ID])
-    numbered = with_visit_numbers(hits, SESSION_ID, "created_at", PAGEVIEW_ID, gap_seconds=gap_minutes * 60)
+    hits = shop.pageviews.select(SESSION_ID, PAGEVIEW_ID, "created_at", "pageview_url")
+    numbered = with_visit_numbers(
+        hits, SESSION_ID, "created_at", PAGEVIEW_ID, gap_seconds=gap_minutes * 60, drop_copies=True
+    )
     agg = numbered.groupBy(SESSION_ID, "visit_no").agg(
         F.min(PAGEVIEW_ID).alias("first_hit_id"),
         F.min("created_at").alias("started_at"),
