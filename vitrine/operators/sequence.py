@@ -10,6 +10,10 @@ window's; only the work is spread.
 
 The bucket expression must never decrease when the order increases, and the order columns must be
 unique within a key (collapse copies first).
+
+The key enters the windows as two columns, its value (or 0) and whether it is null, so the summary joins
+back with plain equality on exactly the columns the rows are already partitioned by: the rows are shuffled
+once, and only the small summary moves again. A null key is a key of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ from pyspark.sql import functions as F
 
 _BUCKET = "_seq_bucket"
 _EDGE = "_seq_edge"
+_KV = "_seq_kv"
+_KN = "_seq_kn"
+_PART = [_KV, _KN, _BUCKET]
 
 # Default bucket width for integer ids: 2^22 consecutive ids per bucket.
 ID_BUCKET_WIDTH = 1 << 22
@@ -36,6 +43,11 @@ def day_bucket(ts: str) -> Column:
     return F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date"))
 
 
+def _keyed(df: DataFrame, key: str, bucket: Column) -> DataFrame:
+    """``df`` with the partition columns of the bucketed windows: key value or 0, key is null, bucket."""
+    return df.withColumns({_KV: F.coalesce(F.col(key), F.lit(0)), _KN: F.col(key).isNull(), _BUCKET: bucket})
+
+
 def _unique(names: Sequence[str]) -> list[str]:
     seen: list[str] = []
     for n in names:
@@ -64,25 +76,19 @@ def with_neighbor(
     fields = _unique([*order, *carry])
     shift = F.lead if direction == "next" else F.lag
 
-    d = df.withColumn(_BUCKET, bucket)
-    w = Window.partitionBy(key, _BUCKET).orderBy(*order)
+    d = _keyed(df, key, bucket)
+    w = Window.partitionBy(*_PART).orderBy(*order)
     inner = d.select("*", *[shift(F.col(c)).over(w).alias(prefix + c) for c in fields])
 
     # One row per bucket: its first row (for "next") or last row (for "prev"), handed to the
     # neighbouring non-empty bucket of the same key.
     edge_of = F.min if direction == "next" else F.max
-    edges = d.groupBy(key, _BUCKET).agg(edge_of(F.struct(*[F.col(c) for c in fields])).alias(_EDGE))
-    wb = Window.partitionBy(key).orderBy(_BUCKET)
+    edges = d.groupBy(*_PART).agg(edge_of(F.struct(*[F.col(c) for c in fields])).alias(_EDGE))
+    wb = Window.partitionBy(_KV, _KN).orderBy(_BUCKET)
     target = F.lag(_BUCKET).over(wb) if direction == "next" else F.lead(_BUCKET).over(wb)
-    edges = edges.select(F.col(key).alias("_seq_key"), target.alias("_seq_target"), F.col(_EDGE)).where(
-        F.col("_seq_target").isNotNull()
-    )
+    edges = edges.select(_KV, _KN, target.alias(_BUCKET), F.col(_EDGE)).where(F.col(_BUCKET).isNotNull())
 
-    joined = inner.join(
-        edges,
-        (inner[key].eqNullSafe(edges["_seq_key"])) & (inner[_BUCKET] == edges["_seq_target"]),
-        "left",
-    )
+    joined = inner.join(edges, _PART, "left")
     at_edge = F.col(prefix + order[0]).isNull()
     filled = [
         F.when(at_edge, F.col(_EDGE).getField(c)).otherwise(F.col(prefix + c)).alias(prefix + c) for c in fields
@@ -100,30 +106,22 @@ def running_sums(
 ) -> DataFrame:
     """Add, per name in ``values``, the sum of that value over all rows of the key up to and
     including this one in ``order``. Null values count as 0."""
-    d = df.withColumn(_BUCKET, bucket)
+    d = _keyed(df, key, bucket)
     tmp = {name: f"_seq_v_{i}" for i, name in enumerate(values)}
     d = d.select("*", *[F.coalesce(values[name], F.lit(0)).alias(tmp[name]) for name in values])
-    w = Window.partitionBy(key, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = d.select(
         *[F.col(c) for c in df.columns],
-        F.col(key).alias("_seq_k"),
-        F.col(_BUCKET),
+        *_PART,
         *[F.sum(F.col(tmp[n])).over(w).alias(f"_seq_in_{i}") for i, n in enumerate(values)],
     )
-    totals = d.groupBy(F.col(key).alias("_seq_key"), F.col(_BUCKET).alias("_seq_b")).agg(
-        *[F.sum(F.col(tmp[n])).alias(f"_seq_t_{i}") for i, n in enumerate(values)]
-    )
-    wb = Window.partitionBy("_seq_key").orderBy("_seq_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = d.groupBy(*_PART).agg(*[F.sum(F.col(tmp[n])).alias(f"_seq_t_{i}") for i, n in enumerate(values)])
+    wb = Window.partitionBy(_KV, _KN).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_seq_key",
-        "_seq_b",
+        *_PART,
         *[F.coalesce(F.sum(f"_seq_t_{i}").over(wb), F.lit(0)).alias(f"_seq_o_{i}") for i in range(len(values))],
     )
-    joined = inner.join(
-        offsets,
-        inner["_seq_k"].eqNullSafe(offsets["_seq_key"]) & (inner[_BUCKET] == offsets["_seq_b"]),
-        "left",
-    )
+    joined = inner.join(offsets, _PART, "left")
     sums = [
         (F.coalesce(F.col(f"_seq_in_{i}"), F.lit(0)) + F.col(f"_seq_o_{i}")).alias(name)
         for i, name in enumerate(values)
