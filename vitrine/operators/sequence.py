@@ -116,14 +116,18 @@ def running_sums(
         *[F.sum(F.col(tmp[n])).over(w).alias(f"_seq_in_{i}") for i, n in enumerate(values)],
     )
     totals = d.groupBy(*_PART).agg(*[F.sum(F.col(tmp[n])).alias(f"_seq_t_{i}") for i, n in enumerate(values)])
-    wb = Window.partitionBy(_KV, _KN).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    wk = Window.partitionBy(_KV, _KN).orderBy(_BUCKET)
+    wb = wk.rowsBetween(Window.unboundedPreceding, -1)
+    # The first bucket of a key starts from 0 and is left out, so the summary holds only keys that span
+    # several buckets and usually stays small enough to be broadcast.
     offsets = totals.select(
         *_PART,
+        F.lag(_BUCKET).over(wk).isNotNull().alias("_seq_later"),
         *[F.coalesce(F.sum(f"_seq_t_{i}").over(wb), F.lit(0)).alias(f"_seq_o_{i}") for i in range(len(values))],
-    )
+    ).where(F.col("_seq_later")).drop("_seq_later")
     joined = inner.join(offsets, _PART, "left")
     sums = [
-        (F.coalesce(F.col(f"_seq_in_{i}"), F.lit(0)) + F.col(f"_seq_o_{i}")).alias(name)
+        (F.coalesce(F.col(f"_seq_in_{i}"), F.lit(0)) + F.coalesce(F.col(f"_seq_o_{i}"), F.lit(0))).alias(name)
         for i, name in enumerate(values)
     ]
     return joined.select(*[F.col(c) for c in df.columns], *sums)

@@ -6,7 +6,8 @@ is computed per (key, day) and completed from a per-day summary, so a key that h
 (a monitoring robot reusing one visit) is processed as many day-sized pieces, not one task.
 
 The hits are shuffled once, by (key, day). The per-day summary is aggregated on that partitioning
-and joined back on the same columns, so only the small summary moves again.
+and joined back on the same columns, so only the summary moves again; it keeps only days after a key's
+first, which makes it small for data where most keys live within one day.
 """
 
 from __future__ import annotations
@@ -60,14 +61,22 @@ def with_visit_numbers(
     days = d.groupBy(*part).agg(F.min(ts).alias("_gs_first"), F.max(ts).alias("_gs_last"), F.sum("_gs_start").alias("_gs_n"))
     wd = Window.partitionBy(kv, kn).orderBy(b)
     prev_last = F.lag("_gs_last").over(wd)
-    days = days.withColumn(
-        "_gs_first_start", (prev_last.isNull() | _after_gap(F.col("_gs_first"), prev_last, gap_seconds)).cast("long")
+    days = days.withColumns(
+        {
+            "_gs_first_start": (prev_last.isNull() | _after_gap(F.col("_gs_first"), prev_last, gap_seconds)).cast("long"),
+            "_gs_later": prev_last.isNotNull(),
+        }
     )
     days = days.withColumn("_gs_real", F.col("_gs_n") - 1 + F.col("_gs_first_start"))
     days = days.withColumn(
         "_gs_off", F.coalesce(F.sum("_gs_real").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(*part, "_gs_first_start", "_gs_off")
+    )
+    # A key's first day always starts a visit and has no offset; it is left out, so the summary holds
+    # only keys seen on several days (visits across midnight, robots) and usually stays small enough
+    # to be broadcast.
+    days = days.where(F.col("_gs_later")).select(*part, "_gs_first_start", "_gs_off")
 
-    joined = d.join(days, part, "inner")
-    number = (F.col("_gs_c") - 1 + F.col("_gs_first_start") + F.col("_gs_off")).cast("int")
+    joined = d.join(days, part, "left")
+    first_start = F.coalesce(F.col("_gs_first_start"), F.lit(1))
+    number = (F.col("_gs_c") - 1 + first_start + F.coalesce(F.col("_gs_off"), F.lit(0))).cast("int")
     return joined.select(*[F.col(c) for c in cols], number.alias(out))
