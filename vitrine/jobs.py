@@ -91,6 +91,7 @@ top_customers_by_revenue = _on_tables(commerce.top_customers_by_revenue)
 revenue_by_channel_quarter = _on_tables(commerce.revenue_by_channel_quarter)
 refund_lag_days = _on_tables(commerce.refund_lag_days)
 order_basket_size_by_channel = _on_tables(commerce.order_basket_size_by_channel)
+product_launch_months = _on_tables(commerce.product_launch_months)
 
 # Repeat visitors and lifetime value
 user_next_visit = _on_tables(loyalty.user_next_visit)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import channels as ch
 from vitrine.functions.calendar import month_start, quarter_of, year_of
-from vitrine.functions.period import ANALYSIS_PERIOD, Period
+from vitrine.functions.period import ALL_TIMES, ANALYSIS_PERIOD, Period
 from vitrine.functions.ratios import percent, ratio
 from vitrine.operators.rollups import (
     MONEY_SUM,
@@ -501,3 +501,83 @@ SELECT year(o.created_at) AS yr, quarter(o.created_at) AS qtr, v.channel_group,
 FROM o JOIN v ON v.website_session_id = o.website_session_id
 GROUP BY 1, 2, 3
 """
+
+
+def product_launch_months(shop: ShopTables, months_before: int = 3, months_after: int = 3) -> DataFrame:
+    """Traffic and orders in the calendar months around each product launch, to read a launch's effect
+    on conversion and how fast the new product takes a share of orders.
+
+    Months run from ``months_before`` before to ``months_after`` after the launch month (0). Visits and
+    their orders count in the month of the visit, over all years (launches near the end of the data
+    need the months after them). Visit-level figures are reduced to one row per month and product
+    before they meet the product list, which is expanded to one row per (product, month) and joined
+    on the month, so nothing larger than a monthly summary is ever paired.
+    ``product_orders`` are orders whose primary (first) product is the launched one, so a product sold
+    mostly as a cross-sold second item shows a small share here.
+    Columns: product_id, product_name, months_from_launch, month, sessions, orders, conv_rate,
+    revenue_per_session, product_orders, product_order_share (fractions).
+    """
+    v = visits(shop.sessions, ALL_TIMES, [month_start("created_at").alias("month")])
+    o = distinct_by(shop.orders, ORDER_ID, [SESSION_ID, "primary_product_id", "price_usd"])
+    per_visit_product = o.groupBy(SESSION_ID, "primary_product_id").agg(
+        F.count(F.lit(1)).alias("_o"), F.sum("price_usd").alias("_r")
+    )
+    by_month_product = (
+        per_visit_product.join(v, SESSION_ID, "inner")
+        .groupBy("month", F.col("primary_product_id").alias("product_id"))
+        .agg(F.sum("_o").alias("product_orders"))
+    )
+    by_month = (
+        visits_with_orders(v, shop.orders)
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue_usd").cast(MONEY_SUM).alias("_revenue"),
+        )
+    )
+    launches = distinct_by(shop.products, "product_id", ["product_name", month_start("created_at").alias("_launch")]).where(
+        F.col("_launch").isNotNull()
+    )
+    offsets = F.sequence(F.lit(-int(months_before)), F.lit(int(months_after)))
+    around = launches.select(
+        "product_id", "product_name", F.explode(offsets).alias("months_from_launch"), "_launch"
+    ).select("product_id", "product_name", "months_from_launch", F.add_months("_launch", F.col("months_from_launch")).alias("month"))
+    joined = around.join(by_month, "month", "inner").join(by_month_product, ["month", "product_id"], "left")
+    product_orders = F.coalesce(F.col("product_orders"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "product_id",
+        "product_name",
+        "months_from_launch",
+        "month",
+        "sessions",
+        "orders",
+        ratio("orders", "sessions").alias("conv_rate"),
+        ratio("_revenue", "sessions").alias("revenue_per_session"),
+        product_orders.alias("product_orders"),
+        ratio(product_orders, "orders").alias("product_order_share"),
+    ).orderBy("product_id", "months_from_launch")
+
+
+PRODUCT_LAUNCH_MONTHS_SQL = """
+WITH v AS (SELECT DISTINCT website_session_id, date_trunc('month', created_at)::DATE AS month
+           FROM website_sessions WHERE created_at IS NOT NULL),
+     o AS (SELECT DISTINCT order_id, website_session_id, primary_product_id, price_usd FROM shop_orders),
+     m AS (SELECT v.month, count(DISTINCT v.website_session_id) AS sessions, count(o.order_id) AS orders,
+                  coalesce(sum(o.price_usd), 0) AS revenue
+           FROM v LEFT JOIN o ON o.website_session_id = v.website_session_id GROUP BY 1),
+     mp AS (SELECT v.month, o.primary_product_id AS product_id, count(*) AS product_orders
+            FROM o JOIN v ON v.website_session_id = o.website_session_id GROUP BY 1, 2),
+     p AS (SELECT DISTINCT product_id, product_name, date_trunc('month', created_at)::DATE AS launch
+           FROM products WHERE created_at IS NOT NULL),
+     a AS (SELECT p.product_id, p.product_name, k AS months_from_launch,
+                  (p.launch + to_months(k))::DATE AS month
+           FROM p, range(-3, 4) r(k))
+SELECT a.product_id, a.product_name, CAST(a.months_from_launch AS INTEGER) AS months_from_launch, a.month,
+       m.sessions, m.orders, CAST(m.orders AS DOUBLE) / m.sessions AS conv_rate,
+       CAST(m.revenue AS DOUBLE) / m.sessions AS revenue_per_session,
+       coalesce(mp.product_orders, 0) AS product_orders,
+       CAST(coalesce(mp.product_orders, 0) AS DOUBLE) / nullif(m.orders, 0) AS product_order_share
+FROM a JOIN m ON m.month = a.month
+LEFT JOIN mp ON mp.month = a.month AND mp.product_id = a.product_id
+"""
