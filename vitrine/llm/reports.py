@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm import licences, mixing, packing
+from vitrine.llm import (
+    edit_fingerprints,
+    licences,
+    mixing,
+    near_copies,
+    packing,
+    quality_rules,
+    secrets,
+    toxicity,
+    weak_labels,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +34,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of a document lies in the packed training sequences."""
     return packing.packed_piece_digests(documents(spark, folder))
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document."""
+    return secrets.secret_digests(documents(spark, folder))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules and the n-gram model keep."""
+    docs = documents(spark, folder)
+    return quality_rules.apply_quality_rules(docs, quality_rules.train_quality_model(docs, labels(spark, folder)))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, with a quarter of them held out of training."""
+    return toxicity.held_out_scores(documents(spark, folder), labels(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the classifier trained on heuristics keeps."""
+    return weak_labels.classify_quality(documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it is to an edited text's and to the next document's."""
+    return edit_fingerprints.fingerprint_with_successor(documents(spark, folder))
+
+
+def near_copy_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and how many others it is linked to."""
+    return near_copies.link_near_copies(documents(spark, folder)).select("doc_id", "class_id", "n_links")

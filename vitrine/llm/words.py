@@ -48,13 +48,20 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def per_text(self, marked: np.ndarray) -> np.ndarray:
+        """How many bytes, or words, are ``marked`` in each text."""
+        edges = self.text_starts if len(marked) == len(self.data) else self.first
+        return np.diff(np.concatenate(([0], np.cumsum(marked, dtype=np.int64)))[edges])
+
     def text_of_words(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
-def split_words(texts: list[str]) -> Words:
-    """Find and hash the words of ``texts``."""
+def split_words(texts: list[str], alike: bytes | None = None) -> Words:
+    """Find and hash the words of ``texts``; ``alike`` gives for each byte the one it is read as."""
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
+    if alike:
+        encoded = [e.translate(alike) for e in encoded]
     data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
     text_starts = np.concatenate(([0], np.cumsum([len(e) + 1 for e in encoded], dtype=np.int64))).astype(np.int64)
     space = IS_SPACE[data]
