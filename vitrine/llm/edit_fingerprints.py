@@ -144,7 +144,7 @@ def _lined_up(docs: DataFrame) -> DataFrame:
     places = F.array_compact(F.array(
         F.struct("piece", F.lit(False).alias("ahead")),
         F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("piece"), F.lit(True).alias("ahead"))),
-    ))
+    ))
     return (
         rows.join(F.broadcast(needed), "at", "left")
         .select("doc_id", "text", F.explode(places).alias("place"))
@@ -209,7 +209,7 @@ def fingerprint_with_successor(docs: DataFrame, edit: Callable[[str, str], str]
             "edited_fingerprint": [row.tobytes().hex() for row in changed],
             "near_edited": (own == changed).mean(1),
             "near_next": (own == after).mean(1),
-        })
+        })
 
     return _lined_up(docs).mapInPandas(compare, COMPARED)
 
@@ -228,7 +228,7 @@ def near_copy_classes(marked: DataFrame) -> DataFrame:
             F.xxhash64("fingerprint").alias("node"), "first_id",
             F.unhex("fingerprint").alias("signature"), F.array(*bands).alias("prefixes"),
         )
-    )
+    )
     groups = grouped_by_prefix(nodes, joins_from=NEAR, leads_below=NEAR)
     found = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = found.groupBy("root").agg(F.min("first_id").alias("class_id"))

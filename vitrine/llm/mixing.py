@@ -74,7 +74,7 @@ def queue_documents(rows: DataFrame, seed: int = 0) -> DataFrame:
         "piece": F.pmod(F.shiftright("place", 40), F.lit(QUEUE_PIECES)),
         "name": F.coalesce("source", F.lit("")),
         "unnamed": F.col("source").isNull(),
-    })
+    })
     keys = ["name", "unnamed", "piece"]
     sizes = keyed.groupBy("source", *keys).agg(F.sum("size").alias("size"))
     earlier = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)

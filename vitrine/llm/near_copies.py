@@ -80,7 +80,7 @@ def _signatures(docs: DataFrame, depth: int) -> DataFrame:
                     "doc_id": batch["doc_id"].iloc[done : done + len(texts)].astype("Int64").array,
                     "signature": [row.tobytes() for row in (least >> np.uint32(13)).astype(np.uint8)],
                     "prefixes": list(prefixes.view(np.int64)),
-                })
+                })
                 done += len(texts)
 
     rows = docs.select(text_node().alias("node"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -133,7 +133,7 @@ def gather_around_leaders(
         yield pd.DataFrame({
             "node": node, "root": root, "prefix": group["prefix"].iloc[0],
             "signature": [known[n] if n == r else None for n, r in zip(node, root)],
-        })
+        })
 
 
 def grouped_by_prefix(nodes: DataFrame, joins_from: float, leads_below: float) -> DataFrame:
@@ -223,7 +223,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
             F.any_value("signature").alias("signature"), F.any_value("prefixes").alias("prefixes"),
         )
-    )
+    )
     groups = grouped_by_prefix(nodes, JOINS_FROM, LEADS_BELOW)
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     members = (

@@ -10,6 +10,7 @@ from vitrine.llm import (
     mixing,
     near_copies,
     packing,
+    personal_data,
     quality_rules,
     secrets,
     toxicity,
@@ -69,3 +70,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_links(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to, and how many others it is linked to."""
     return near_copies.link_near_copies(documents(spark, folder)).select("doc_id", "class_id", "n_links")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document."""
+    return personal_data.personal_data_digests(documents(spark, folder))

@@ -91,7 +91,7 @@ def text_features(texts: list[str]) -> pd.DataFrame:
         "capital_rate": words.per_text((raw >= 65) & (raw <= 90)) / np.diff(words.text_starts),
         "mark_rate": words.per_text((raw == 33) | (raw == 63)) / total,
         "log_words": np.log1p(words.counts),
-    })
+    })
 
 
 def with_features(docs: DataFrame) -> DataFrame:
