@@ -184,7 +184,7 @@ def fingerprint_with_successor(docs: DataFrame, edit: Callable[[str, str], str]
         for pair in pairs(batches):
             waiting.append(pair)
             size += len(pair[1])
-            if size > CHUNK_BYTES:
+            if size > 2 * CHUNK_BYTES:
                 yield result(waiting)
                 waiting, size = [], 0
         if waiting:

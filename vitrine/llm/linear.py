@@ -19,6 +19,9 @@ STEPS, RATE, SHRINK = 60, 0.5, 1e-5
 #: Scales shares of n-grams to a range in which the fit moves well.
 SCALE = 10.0
 
+# Documents handled at once in a step of the fit, which bounds the driver's memory beside the features.
+_BLOCK = 256
+
 
 def ngram_slots(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For words, pairs of words and runs of four bytes: the text and the hash slot of each.
@@ -55,13 +58,29 @@ class HashedScorer:
         return 1 / (1 + np.exp(-np.clip(self.slope * score + self.offset, -30, 30)))
 
 
-def _fit_logistic(rows, slots, values, labels, importance, size) -> np.ndarray:
+def _scores(weights: np.ndarray, cuts: np.ndarray, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The score of each document; its n-grams lie between two ``cuts``."""
+    found = [np.zeros(0)]
+    for first in range(0, len(cuts) - 1, _BLOCK):
+        edges = cuts[first : first + _BLOCK + 1]
+        some = slice(edges[0], edges[-1])
+        total = np.concatenate(([0.0], np.cumsum(values[some] * weights[slots[some]])))
+        found.append(np.diff(total[edges - edges[0]]))
+    return np.concatenate(found)
+
+
+def _fit_logistic(cuts, slots, values, labels, importance) -> np.ndarray:
     """Weights by full-batch gradient steps, each slot at the rate of its own past gradients."""
+    size = 1 << HASH_BITS
     weights, squares = np.zeros(size), np.full(size, 1e-12)
     for _ in range(STEPS):
-        score = np.bincount(rows, values * weights[slots], len(labels))
+        score = _scores(weights, cuts, slots, values)
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) * importance
-        gradient = np.bincount(slots, values * error[rows], size) + SHRINK * weights
+        gradient = SHRINK * weights
+        for first in range(0, len(labels), _BLOCK):
+            edges = cuts[first : first + _BLOCK + 1]
+            some = slice(edges[0], edges[-1])
+            gradient += np.bincount(slots[some], values[some] * np.repeat(error[first : first + _BLOCK], np.diff(edges)), size)
         squares += gradient**2
         weights -= RATE * gradient / np.sqrt(squares)
     return weights
@@ -113,17 +132,17 @@ def fit_scorer(sample: DataFrame) -> HashedScorer:
         .mapInPandas(features, "label double, slots binary, shares binary")
         .toPandas()
     )
-    size = 1 << HASH_BITS
     if found.empty:
-        return HashedScorer(np.zeros(size))
+        return HashedScorer(np.zeros(1 << HASH_BITS))
     # The rows' order depends on how Spark dealt them out; sorting makes reruns agree.
     found = found.sort_values(["shares", "slots", "label"], ignore_index=True)
     labels = found["label"].to_numpy()
-    rows = np.repeat(np.arange(len(found)), found["slots"].map(len) // 4)
-    slots, values = np.frombuffer(b"".join(found["slots"]), np.int32), np.frombuffer(b"".join(found["shares"]), "f4")
+    cuts = np.concatenate(([0], np.cumsum(found["slots"].map(len) // 4)))
+    slots = np.frombuffer(b"".join(found.pop("slots")), np.int32)
+    values = np.frombuffer(b"".join(found.pop("shares")), np.float32)
     high = labels >= 0.5
     importance = np.where(high, 0.5 / max(high.sum(), 1), 0.5 / max((~high).sum(), 1))
-    held = np.arange(len(found)) % 5 == 0
-    weights = _fit_logistic(rows, slots, values, labels, np.where(held, 0, importance), size)
-    score = np.bincount(rows, values * weights[slots], len(labels))
+    held = np.arange(len(labels)) % 5 == 0
+    weights = _fit_logistic(cuts, slots, values, labels, np.where(held, 0, importance))
+    score = _scores(weights, cuts, slots, values)
     return HashedScorer(weights.astype(np.float32), *_calibrate(score[held], labels[held]))

@@ -18,7 +18,7 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[ord(c) for c in SPACE]] = True
 
 # Bytes of text handled at once; a longer text is handled alone. It bounds the arrays' memory, not the result.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
