@@ -113,27 +113,28 @@ def in_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.D
 def gather_around_leaders(
     batches: Iterable[pd.DataFrame], joins_from: float, leads_below: float
 ) -> Iterator[pd.DataFrame]:
-    """From rows sorted by ``prefix`` and ``piece``: a row for each node and leader that it may be similar to,
-    and one for each leader itself."""
+    """From rows sorted by ``prefix``, ``piece`` and ``node``: each node with the smallest node of its group, and
+    with its signature if it leads others. Groups that share a node are one."""
     for group in in_groups(batches, ["prefix", "piece"]):
         marks = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(group), -1)
-        nodes = group["node"].to_numpy()
-        links, leaders = [], []
-        waiting = np.arange(len(group))
+        first = np.arange(len(group))
+        leads = np.zeros(len(group), bool)
+        waiting = first
         while len(waiting):
             # The first node left leads; nodes much like it need no other leader, but may still be like others.
             leader = waiting[0]
             alike = (marks == marks[leader]).mean(1)
-            near = np.flatnonzero(alike >= joins_from)
-            links.append((nodes[near], np.full(len(near), nodes[leader])))
-            leaders.append(leader)
+            joined = np.unique(first[alike >= joins_from])
+            merged = np.arange(len(group))
+            merged[joined] = joined[0]
+            first = merged[first]
+            leads[leader] = True
             waiting = waiting[(alike[waiting] < leads_below) & (waiting != leader)]
-        node, root = (np.concatenate(part) for part in zip(*links))
-        known = dict(zip(nodes[leaders], (marks[i].tobytes() for i in leaders)))
-        yield pd.DataFrame({
-            "node": node, "root": root, "prefix": group["prefix"].iloc[0],
-            "signature": [known[n] if n == r else None for n, r in zip(node, root)],
-        })
+        nodes = group["node"].to_numpy()
+        signatures = [s if lead else None for s, lead in zip(group["signature"], leads)]
+        yield pd.DataFrame(
+            {"node": nodes, "root": nodes[first], "prefix": group["prefix"], "signature": signatures}
+        )
 
 
 def grouped_by_prefix(nodes: DataFrame, joins_from: float, leads_below: float) -> DataFrame:
