@@ -8,8 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from vitrine.plans import content, funnels, loyalty, commerce, traffic
-from vitrine.tables import ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, ShopTables
+from vitrine.plans import commerce, content, funnels, loyalty, seasonality, traffic
+from vitrine.plans.reports import backfill_quarterly_reports
+from vitrine.tables import ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SCHEMAS, SESSIONS, ShopTables
 
 G = "https://www.gsearch.com"
 B = "https://www.bsearch.com"
@@ -124,3 +125,59 @@ def test_sources_ignore_letter_case_and_keep_null_groups(shop):
     assert labels[7] == ("gsearch", "others", "paid_nonbrand")
     assert labels[3] == ("organic", "gsearch_organic", "organic_search")
     assert labels[6] == (None, "others", "paid_social")
+
+
+def test_step_ratios_of_a_segment_without_step_hits_are_zero(shop):
+    (row,) = funnels.gsearch_nonbrand_step_ratios(shop, source="bsearch", campaign="pilot").collect()
+    assert (row.total_sessions, row.lander_2_ctr, row.lander_to_product_ctr) == (7, 0.0, None)
+
+
+def test_channels_per_year_and_month(shop):
+    assert _set(traffic.channel_sessions_by_year(shop)) == {(2012, 1, 1, 1, 2), (2014, 0, 0, 0, 0)}
+    assert _set(traffic.channel_sessions_by_month(shop)) == {
+        (dt.date(2012, 3, 1), 1, 0, 1, 1),
+        (dt.date(2012, 6, 1), 0, 1, 0, 1),
+        (dt.date(2014, 12, 1), 0, 0, 0, 0),
+    }
+
+
+def test_yearly_conversion_and_shares(shop):
+    assert _set(traffic.gsearch_campaign_conversion_by_year(shop)) == {(2012, 100.0, None)}
+    assert _set(traffic.device_conversion_by_year(shop)) == {(2012, 2, 2, 3, 0, 100.0, 0.0), (2014, 1, 0, 0, 0, 0.0, None)}
+    assert _set(traffic.free_vs_paid_by_year(shop)) == {
+        (2012, 1, 1, 100.0, 2, 200.0, 1, 100.0),
+        (2014, 0, 0, None, 0, None, 0, None),
+    }
+
+
+def test_daypart_counts_only_hours_with_visits(shop):
+    # Both Mondays have visits at nine, two and one; the others fall on a Friday, a Saturday and a Wednesday.
+    assert _set(seasonality.daypart_session_profile(shop)) == {
+        (0, 1.0, None, None, None, None, None, 1.0, None),
+        (9, 1.5, 1.5, None, None, None, None, None, None),
+        (23, 1.0, None, None, 1.0, None, 1.0, None, None),
+    }
+
+
+def test_refund_rate_counts_an_item_once(spark):
+    price, cost = Decimal("49.99"), Decimal("19.49")
+    items = [(i, _t("2012-03-05 10:00"), 100 + i, product, 1, price, cost) for i, product in ((1, 1), (2, 1), (3, 2))]
+    refunds = [(i, _t("2012-04-05 10:00"), 1, 101, Decimal("20.00")) for i in (1, 2)]  # one item, two payments
+    frames = {ITEMS: spark.createDataFrame(items, SCHEMAS[ITEMS]), REFUNDS: spark.createDataFrame(refunds, SCHEMAS[REFUNDS])}
+    found = commerce.quarterly_refund_rates(ShopTables.from_frames(spark, **frames))
+    assert _set(found) == {(2012, 1, 2, 50.0, 1, 0.0, 0, None, 0, None)}
+
+
+def test_backfill_sees_orders_that_came_after_a_stop(spark, shop, tmp_path):
+    folder = str(tmp_path / "backfill")
+    early = ShopTables.from_frames(
+        spark,
+        **{SESSIONS: shop.sessions.where("created_at < '2012-04-01'"), PAGEVIEWS: shop.pageviews, ORDERS: shop.orders},
+    )
+    backfill_quarterly_reports(spark, early, folder)
+    # An order of a later quarter, and a folder that a stopped run left behind.
+    (tmp_path / "backfill" / "_orders_per_session" / "stopped").mkdir()
+    order = (102, _t("2012-06-02 00:10"), 5, 12, 1, 1, Decimal("49.99"), Decimal("19.49"))
+    orders = spark.createDataFrame([*ORDER_ROWS, order], SCHEMAS[ORDERS])
+    later = ShopTables.from_frames(spark, **{SESSIONS: shop.sessions, PAGEVIEWS: shop.pageviews, ORDERS: orders})
+    assert _set(backfill_quarterly_reports(spark, later, folder)) == _set(commerce.quarterly_unit_economics(later))

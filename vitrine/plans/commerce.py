@@ -123,28 +123,6 @@ def quarterly_refund_rates(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -
     return agg.select(*cols).orderBy("yr", "qtr")
 
 
-QUARTERLY_REFUND_RATES_SQL = """
-WITH i AS (SELECT order_item_id, created_at, product_id FROM order_items
-           WHERE created_at IS NOT NULL AND year(created_at) <> 2015),
-     r AS (SELECT DISTINCT order_item_id FROM order_item_refunds)
-SELECT year(i.created_at) AS yr, quarter(i.created_at) AS qtr,
-       count(DISTINCT CASE WHEN product_id = 1 THEN i.order_item_id END) AS p1_orders,
-       CAST(count(DISTINCT CASE WHEN product_id = 1 THEN r.order_item_id END) AS DOUBLE)
-         / nullif(count(DISTINCT CASE WHEN product_id = 1 THEN i.order_item_id END), 0) * 100 AS p1_refund_rt,
-       count(DISTINCT CASE WHEN product_id = 2 THEN i.order_item_id END) AS p2_orders,
-       CAST(count(DISTINCT CASE WHEN product_id = 2 THEN r.order_item_id END) AS DOUBLE)
-         / nullif(count(DISTINCT CASE WHEN product_id = 2 THEN i.order_item_id END), 0) * 100 AS p2_refund_rt,
-       count(DISTINCT CASE WHEN product_id = 3 THEN i.order_item_id END) AS p3_orders,
-       CAST(count(DISTINCT CASE WHEN product_id = 3 THEN r.order_item_id END) AS DOUBLE)
-         / nullif(count(DISTINCT CASE WHEN product_id = 3 THEN i.order_item_id END), 0) * 100 AS p3_refund_rt,
-       count(DISTINCT CASE WHEN product_id = 4 THEN i.order_item_id END) AS p4_orders,
-       CAST(count(DISTINCT CASE WHEN product_id = 4 THEN r.order_item_id END) AS DOUBLE)
-         / nullif(count(DISTINCT CASE WHEN product_id = 4 THEN i.order_item_id END), 0) * 100 AS p4_refund_rt
-FROM i LEFT JOIN r ON r.order_item_id = i.order_item_id
-GROUP BY 1, 2
-"""
-
-
 def refund_amounts_by_product_quarter(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Per (year, quarter, product) of the sale: items, revenue, refunded items, money paid back
     (whenever paid) and the refunded share of revenue.
