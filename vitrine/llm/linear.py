@@ -19,7 +19,7 @@ STEPS, RATE, SHRINK = 60, 0.5, 1e-5
 #: Scales shares of n-grams to a range in which the fit moves well.
 SCALE = 10.0
 
-# Documents handled at once in a step of the fit, which bounds the driver's memory beside the features.
+# Documents handled at once in a step of the fit, which bounds its memory beside the features.
 _BLOCK = 256
 
 
@@ -101,6 +101,8 @@ def _calibrate(score: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit_scorer(sample: DataFrame) -> HashedScorer:
     """Fit a scorer to ``text`` and ``label`` (0 to 1) of a bounded sample; a fifth of it serves to calibrate.
 
+    One task fits the model, so the sample never reaches the driver and a lost executor only repeats that task.
+
     Both halves of the labels weigh the same in the fit. Without rows, every text scores 0.5.
     """
 
@@ -130,19 +132,29 @@ def fit_scorer(sample: DataFrame) -> HashedScorer:
     found = (
         sample.select(F.col("text"), F.col("label").cast("double"))
         .mapInPandas(features, "label double, slots binary, shares binary")
-        .toPandas()
+        .repartition(1)
+        .mapInPandas(_fit_in_task, "weights binary, slope double, offset double")
+        .first()
     )
-    if found.empty:
+    if found is None:
         return HashedScorer(np.zeros(1 << HASH_BITS))
+    return HashedScorer(np.frombuffer(found["weights"], np.float32), found["slope"], found["offset"])
+
+
+def _fit_in_task(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fit to the features of the whole sample; only the weights go on to the driver."""
+    rows = [batch for batch in batches if len(batch)]
+    if not rows:
+        return
     # The rows' order depends on how Spark dealt them out; sorting makes reruns agree.
-    found = found.sort_values(["shares", "slots", "label"], ignore_index=True)
-    labels = found["label"].to_numpy()
-    cuts = np.concatenate(([0], np.cumsum(found["slots"].map(len) // 4)))
+    found = pd.concat(rows).sort_values(["shares", "slots", "label"], ignore_index=True)
+    labels = found["label"].to_numpy(float)
+    cuts = np.concatenate(([0], np.cumsum(found["slots"].map(len) // 4))).astype(np.int64)
     slots = np.frombuffer(b"".join(found.pop("slots")), np.int32)
     values = np.frombuffer(b"".join(found.pop("shares")), np.float32)
     high = labels >= 0.5
     importance = np.where(high, 0.5 / max(high.sum(), 1), 0.5 / max((~high).sum(), 1))
     held = np.arange(len(labels)) % 5 == 0
     weights = _fit_logistic(cuts, slots, values, labels, np.where(held, 0, importance))
-    score = _scores(weights, cuts, slots, values)
-    return HashedScorer(weights.astype(np.float32), *_calibrate(score[held], labels[held]))
+    slope, offset = _calibrate(_scores(weights, cuts, slots, values)[held], labels[held])
+    yield pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()], "slope": [slope], "offset": [offset]})
