@@ -115,3 +115,18 @@ def test_upsert_batches_resume_and_rerun(spark):
     upserts.upsert_batches(spark, batches.where(F.col("batch_date") == day(0).date()), "batch_date", table, rerun=True)
     again = {r.website_session_id: tuple(r) for r in upserts.read_visits_table(spark, table).collect()}
     assert again == first
+    # Neither do the bad rows stand twice after a rerun of their batch.
+    bad = sorted(r.website_session_id for r in upserts.read_quarantine(spark, table).collect())
+    assert bad == [3, 5]
+    upserts.upsert_batches(spark, batches.where(F.col("batch_date") == day(1).date()), "batch_date", table, rerun=True)
+    assert sorted(r.website_session_id for r in upserts.read_quarantine(spark, table).collect()) == bad
+
+    # Several batches in a commit give the same table, also after a stop that left a folder without a log entry.
+    grouped = table + "-grouped"
+    batches.write.parquet(f"{grouped}/data/00000001-stopped")
+    assert upserts.upsert_batches(spark, batches, "batch_date", grouped, batches_per_commit=3) == 2
+    assert {r.website_session_id: tuple(r) for r in upserts.read_visits_table(spark, grouped).collect()} == first
+    upserts.compact_visits_table(spark, grouped)
+    upserts.upsert_batches(spark, batches.where(F.col("batch_date") == day(0).date()), "batch_date", grouped, rerun=True)
+    assert {r.website_session_id: tuple(r) for r in upserts.read_visits_table(spark, grouped).collect()} == first
+    assert sorted(r.website_session_id for r in upserts.read_quarantine(spark, grouped).collect()) == bad

@@ -5,8 +5,9 @@ Common rules: rows repeated exactly count once; a key whose distinct rows differ
 column expressions, and the per-key version count is one aggregation joined back on the key, so a
 key with many versions does not need its rows in one task.
 
-Each loader writes ``clean`` and ``quarantine`` (and its reports) as parquet below ``out_dir`` and
-returns the clean table as read back from storage.
+Each loader checks its rows once and writes them as parquet below ``out_dir/rows``, parted into
+``part=clean`` and ``part=quarantine``, and its reports beside them. It returns the tables as read back
+from storage.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from vitrine.tables import ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SCHEMAS, SESSIONS
 
 REASONS = "reasons"
+REASON = "reason"
 CONFLICT = "conflicting_rows"
 
 
@@ -39,10 +41,8 @@ def _null_checks(cols: Sequence[str]) -> list[tuple[str, Column]]:
     return [(f"null_{c}", F.col(c).isNull()) for c in cols]
 
 
-def split_good_bad(
-    raw: DataFrame, key: str | Sequence[str], rules: Sequence[tuple[str, Column]]
-) -> tuple[DataFrame, DataFrame]:
-    """Distinct rows of ``raw`` split into good rows (one per key) and bad rows with reasons."""
+def checked_rows(raw: DataFrame, key: str | Sequence[str], rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Distinct rows of ``raw`` with the ``reason`` why a row is bad, null for good ones (one per key)."""
     keys = [key] if isinstance(key, str) else list(key)
     cols = raw.columns
     distinct = raw.distinct()
@@ -58,9 +58,18 @@ def split_good_bad(
         _checks(rules), F.when(F.col("_versions") > 1, F.array(F.lit(CONFLICT))).otherwise(F.array().cast("array<string>"))
     )
     checked = checked.withColumn(REASONS, reasons)
-    good = checked.where(F.size(REASONS) == 0).select(*cols)
-    bad = checked.where(F.size(REASONS) > 0).select(*cols, F.array_join(REASONS, ",").alias("reason"))
-    return good, bad
+    return checked.select(*cols, F.when(F.size(REASONS) > 0, F.array_join(REASONS, ",")).alias(REASON))
+
+
+def _split(
+    raw: DataFrame, key: str, rules: Sequence[tuple[str, Column]], out_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Check ``raw`` and write it in two parts; the good rows and the bad ones with their reasons."""
+    part = F.when(F.col(REASON).isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked = checked_rows(raw, key, rules).withColumn("part", part)
+    checked.write.mode("errorifexists").partitionBy("part").parquet(f"{out_dir}/rows")
+    rows = raw.sparkSession.read.schema(checked.schema).parquet(f"{out_dir}/rows")
+    return rows.where("part = 'clean'").drop("part", REASON), rows.where("part = 'quarantine'").drop("part")
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -89,9 +98,8 @@ def load_sessions(raw: DataFrame, out_dir: str) -> LoadResult:
     mobile. Good rows keep their values, with utm_source, utm_campaign, utm_content and device_type
     lower-cased; http_referer is kept exactly.
     """
-    good, bad = split_good_bad(raw.select(*SCHEMAS[SESSIONS].fieldNames()), "website_session_id", session_rules())
-    clean = normalise_sessions(good)
-    return LoadResult(_write(clean, f"{out_dir}/clean"), _write(bad, f"{out_dir}/quarantine"), {})
+    good, bad = _split(raw.select(*SCHEMAS[SESSIONS].fieldNames()), "website_session_id", session_rules(), out_dir)
+    return LoadResult(normalise_sessions(good), bad, {})
 
 
 def load_pageviews(raw: DataFrame, sessions: DataFrame, out_dir: str) -> LoadResult:
@@ -100,15 +108,12 @@ def load_pageviews(raw: DataFrame, sessions: DataFrame, out_dir: str) -> LoadRes
     hits per unknown visit id)."""
     cols = SCHEMAS[PAGEVIEWS].fieldNames()
     rules = [*_null_checks(cols), ("bad_url", ~F.coalesce(F.col("pageview_url").startswith("/"), F.lit(False)))]
-    good, bad = split_good_bad(raw.select(*cols), "website_pageview_id", rules)
-    clean = _write(good, f"{out_dir}/clean")
+    clean, bad = _split(raw.select(*cols), "website_pageview_id", rules, out_dir)
     known = sessions.select("website_session_id").where(F.col("website_session_id").isNotNull()).distinct()
-    orphans = (
-        clean.join(known, "website_session_id", "left_anti")
-        .groupBy("website_session_id")
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
-    return LoadResult(clean, _write(bad, f"{out_dir}/quarantine"), {"orphans": _write(orphans, f"{out_dir}/orphans")})
+    # Counted per visit first, so a visit with very many hits is one row in the join.
+    hits = clean.groupBy("website_session_id").agg(F.count(F.lit(1)).alias("hits"))
+    orphans = hits.join(known, "website_session_id", "left_anti")
+    return LoadResult(clean, bad, {"orphans": _write(orphans, f"{out_dir}/orphans")})
 
 
 def load_orders(raw: DataFrame, items: DataFrame, out_dir: str) -> LoadResult:
@@ -122,8 +127,7 @@ def load_orders(raw: DataFrame, items: DataFrame, out_dir: str) -> LoadResult:
         ("negative_cogs", F.col("cogs_usd") < 0),
         ("cogs_above_price", F.col("cogs_usd") > F.col("price_usd")),
     ]
-    good, bad = split_good_bad(raw.select(*cols), "order_id", rules)
-    clean = _write(good, f"{out_dir}/clean")
+    clean, bad = _split(raw.select(*cols), "order_id", rules, out_dir)
     per_order = (
         items.select("order_item_id", "order_id", "price_usd")
         .dropDuplicates(["order_item_id"])
@@ -141,7 +145,7 @@ def load_orders(raw: DataFrame, items: DataFrame, out_dir: str) -> LoadResult:
         "price_usd",
         F.col("item_price_usd").cast("decimal(22,2)").alias("item_price_usd"),
     )
-    return LoadResult(clean, _write(bad, f"{out_dir}/quarantine"), {"mismatch": _write(mismatch, f"{out_dir}/mismatch")})
+    return LoadResult(clean, bad, {"mismatch": _write(mismatch, f"{out_dir}/mismatch")})
 
 
 def load_refunds(raw: DataFrame, items: DataFrame, out_dir: str) -> LoadResult:
@@ -166,13 +170,13 @@ def load_refunds(raw: DataFrame, items: DataFrame, out_dir: str) -> LoadResult:
         ("amount_not_positive", F.col("refund_amount_usd") <= 0),
         ("before_sale", F.col("created_at") < F.col("_sold_at")),
     ]
-    good, bad = split_good_bad(r, "order_item_refund_id", rules)
+    good, bad = _split(r, "order_item_refund_id", rules, out_dir)
     per_item = good.groupBy("order_item_id").agg(F.sum("refund_amount_usd").alias("_refunded"))
     clean = good.join(per_item, "order_item_id", "left").select(
         *cols, (F.col("_refunded") > F.col("_item_price")).alias("over_refunded")
     )
     return LoadResult(
-        _write(clean, f"{out_dir}/clean"), _write(bad.drop("_item_order_id", "_sold_at", "_item_price"), f"{out_dir}/quarantine"), {}
+        _write(clean, f"{out_dir}/clean"), bad.drop("_item_order_id", "_sold_at", "_item_price"), {}
     )
 
 

@@ -1,83 +1,92 @@
 """Merging batches of visit rows into the clean visits table by visit id.
 
-The table is partitioned by id range (``website_session_id div partition_width``); a merge reads
-and rewrites only the partitions its batch touches (dynamic partition overwrite), so a daily batch
-costs in proportion to that day, not to the whole table. Every row keeps the key of the batch that
-wrote it, and a merge keeps, per id, the row of the latest batch (batches order by key, null last).
-So applying a batch again, or re-applying an older batch after newer ones, changes nothing. Applied
-batch keys are appended to a commit log beside the table; a run that was stopped resumes with the
-first batch not in the log.
+A commit checks the rows of its batches, writes them to a new folder and then adds the batches to the commit log.
+Nothing is ever replaced, so a stop at any moment loses nothing: a folder that the log does not name is never read,
+and the next run goes on with the first batch that is not in the log.
+
+Reading merges the commits. Of each visit id the row of the latest batch counts (by key, the batch without one
+last), so applying a batch again, or an older one after newer ones, changes nothing. A daily batch costs in
+proportion to that day; :func:`compact_visits_table` merges the days so far into one folder to keep reads cheap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.sources.loaders import normalise_sessions, session_rules, split_good_bad
+from vitrine.sources.loaders import REASON, checked_rows, normalise_sessions, session_rules
 from vitrine.tables import SCHEMAS, SESSIONS
 
 KEY = "website_session_id"
 BATCH = "_batch"
-PART = "_id_range"
-PARTITION_WIDTH = 1 << 20
+COMMIT = "_commit"
+COLUMNS = SCHEMAS[SESSIONS].fieldNames()
+# A log row without a batch stands for a folder that holds all commits before it.
+LOG_SCHEMA = "commit long, batch string, folder string, committed_at timestamp_ntz"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _log(spark: SparkSession, table_dir: str) -> list[Row]:
+    """The commit log, which has one row for each batch applied."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{table_dir}/_commits").collect()
     except AnalysisException:
-        return None
+        return []
+
+
+def _commit(rows: DataFrame, table_dir: str, number: int, batches: list[str | None]) -> None:
+    """Write ``rows`` to a new folder and record it; the log entry is one file, so it appears as a whole."""
+    folder = f"data/{number:08d}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{table_dir}/{folder}")
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = rows.sparkSession.createDataFrame([(number, batch, folder, stamp) for batch in batches], LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{table_dir}/_commits")
+
+
+def _next_number(log: list[Row]) -> int:
+    return max((entry.commit for entry in log), default=0) + 1
+
 
+def _committed_rows(spark: SparkSession, table_dir: str, log: list[Row]) -> DataFrame:
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[SESSIONS])
+    folders = sorted({f"{table_dir}/{entry.folder}" for entry in log})
+    schema += f", {BATCH} string, {REASON} string, {COMMIT} long"
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def committed_batches(spark: SparkSession, table_dir: str) -> set[str]:
-    """Batch keys already merged into the table."""
-    log = _read_or_none(spark, f"{table_dir}/_commits")
-    return set() if log is None else {r.batch for r in log.select("batch").distinct().collect()}
+
+def _merged(spark: SparkSession, table_dir: str, log: list[Row]) -> DataFrame:
+    """The winning row of each visit id, with its batch and commit."""
+    base = max((entry.commit for entry in log if entry.batch is None), default=0)
+    rows = _committed_rows(spark, table_dir, [entry for entry in log if entry.commit >= base]).where(f"{REASON} is null")
+    order = F.struct(F.col(BATCH).isNull(), BATCH, COMMIT)
+    latest = rows.groupBy(KEY).agg(F.max_by(F.struct(*rows.columns), order).alias("row"))
+    return latest.select("row.*")
 
 
 def read_visits_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged visits table, one row per id, in the column order of the visits schema."""
-    return spark.read.parquet(f"{table_dir}/data").select(*SCHEMAS[SESSIONS].fieldNames())
-
-
-def _batch_key(c) -> F.Column:
-    return F.coalesce(c.cast("string"), F.lit("~null"))
-
-
-def _merge(spark: SparkSession, incoming: DataFrame, table_dir: str, width: int) -> None:
-    cols = SCHEMAS[SESSIONS].fieldNames()
-    good, bad = split_good_bad(incoming.select(*cols, BATCH), [BATCH, KEY], session_rules())
-    good = normalise_sessions(good).withColumn(PART, F.expr(f"{KEY} div {int(width)}"))
-    bad.write.mode("append").parquet(f"{table_dir}/_quarantine")
-
-    touched = [r[0] for r in good.select(PART).distinct().collect()]
-    if not touched:
-        return
-    existing = _read_or_none(spark, f"{table_dir}/data")
-    candidates = good.select(*cols, BATCH, PART)
-    if existing is not None:
-        candidates = candidates.unionByName(existing.where(F.col(PART).isin(touched)).select(*cols, BATCH, PART))
-    # Latest batch wins; batches order by key, the batch without a date last.
-    order = F.struct((F.col(BATCH) == "~null").alias("_last"), F.col(BATCH).alias("_b"))
-    winners = candidates.groupBy(KEY).agg(F.max_by(F.struct(*cols, BATCH, PART), order).alias("_w")).select("_w.*")
-
-    # Stage first: the table cannot be overwritten by a plan that reads it.
-    staging = f"{table_dir}/_staging/{uuid.uuid4().hex}"
-    winners.write.mode("errorifexists").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .repartition(PART)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(f"{table_dir}/data")
-    )
+    return normalise_sessions(_merged(spark, table_dir, _log(spark, table_dir)).select(*COLUMNS))
+
+
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The bad rows of each batch with their ``reason``, as of the batch's latest commit."""
+    log = [entry for entry in _log(spark, table_dir) if entry.batch is not None]
+    latest = spark.createDataFrame(log, LOG_SCHEMA).groupBy("batch").agg(F.max("commit").alias(COMMIT))
+    bad = _committed_rows(spark, table_dir, log).where(f"{REASON} is not null").withColumn("batch", _batch_key(F.col(BATCH)))
+    return bad.join(latest, ["batch", COMMIT], "left_semi").select(*COLUMNS, REASON)
+
+
+def compact_visits_table(spark: SparkSession, table_dir: str) -> None:
+    """Merge all commits into one folder, from which later reads start. Earlier folders stay for the quarantine."""
+    log = _log(spark, table_dir)
+    _commit(_merged(spark, table_dir, log), table_dir, _next_number(log), [None])
+
+
+def _batch_key(batch: Column) -> Column:
+    return F.coalesce(batch.cast("string"), F.lit("~null"))
 
 
 def upsert_batches(
@@ -88,28 +97,24 @@ def upsert_batches(
     batches_per_commit: int = 1,
     stop_after_commits: int | None = None,
     rerun: bool = False,
-    partition_width: int = PARTITION_WIDTH,
 ) -> int:
-    """Merge the batches of ``batches`` (rows grouped by ``batch_col``) into the table at
-    ``table_dir`` in batch order, skipping batches already committed unless ``rerun``.
+    """Merge the batches of ``batches`` (rows grouped by ``batch_col``) into the table at ``table_dir`` in batch
+    order, skipping batches already committed unless ``rerun``.
 
-    ``batches_per_commit`` merges that many consecutive batches per commit, with the same result as
-    one at a time. ``stop_after_commits`` ends the run early, as a stop would. Returns the number
-    of commits made.
+    To catch up on many batches, ``batches_per_commit`` writes several at once; as each row keeps its batch, the
+    result is that of one at a time. If ``batches`` is partitioned by ``batch_col``, a commit reads only its own
+    batches. ``stop_after_commits`` ends the run early. Returns the number of commits made.
     """
-    keyed = batches.withColumn(BATCH, _batch_key(F.col(batch_col)))
-    keys = sorted(r[0] for r in keyed.select(BATCH).distinct().collect())
+    key = _batch_key(F.col(batch_col))
+    keys = sorted(row[0] for row in batches.select(key).distinct().collect())
+    log = _log(spark, table_dir)
     if not rerun:
-        done = committed_batches(spark, table_dir)
+        done = {entry.batch for entry in log}
         keys = [k for k in keys if k not in done]
-    commits = 0
-    for start in range(0, len(keys), max(1, batches_per_commit)):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        group: Sequence[str] = keys[start : start + max(1, batches_per_commit)]
-        _merge(spark, keyed.where(F.col(BATCH).isin(*group)), table_dir, partition_width)
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        log = spark.createDataFrame([(k, stamp) for k in group], "batch string, committed_at timestamp_ntz")
-        log.coalesce(1).write.mode("append").parquet(f"{table_dir}/_commits")
-        commits += 1
-    return commits
+    number = _next_number(log)
+    groups = [keys[i : i + batches_per_commit] for i in range(0, len(keys), batches_per_commit)][:stop_after_commits]
+    for commit, group in enumerate(groups, number):
+        incoming = batches.where(key.isin(group)).select(*COLUMNS, F.col(batch_col).cast("string").alias(BATCH))
+        rows = checked_rows(incoming, [BATCH, KEY], session_rules())
+        _commit(rows.withColumn(COMMIT, F.lit(commit).cast("long")), table_dir, commit, group)
+    return len(groups)

@@ -19,6 +19,9 @@ from vitrine.tables import SCHEMAS, table_path
 
 BATCH_ID = "batch_id"
 
+# Keeps the state of visits, hits and orders on the executors' disks instead of in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_path(folder: str, table: str) -> str:
     """A path pattern the file stream source accepts for a table stored as ``<folder>/<table>.parquet``
@@ -27,7 +30,9 @@ def stream_path(folder: str, table: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``table`` rows arriving as parquet files at ``path``, read with the declared schema."""
+    """``table`` rows arriving as parquet files at ``path``, read with the declared schema. Streams of this
+    session keep their state in :data:`STATE_STORE`."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -1,76 +1,24 @@
-"""Per-visit order totals upserted into a table as orders stream in.
+"""Per-visit order totals kept current as orders stream in.
 
-Orders are de-duplicated by order id in the state store, so an order that arrives again is not
-counted again. Each micro-batch adds its new orders to the visits' rows of the result table. The
-table is partitioned by visit id range and only the ranges a batch touches are rewritten; every row
-remembers the last batch that changed it, so a batch replayed after a failure skips the rows it
-already changed and the table never doubles.
+Orders are de-duplicated by order id in the state store, so an order that arrives again is not counted again. Each
+micro-batch writes the totals of its new orders per visit to a log of its own; a batch replayed after a failure
+replaces its log. The table merges the logs by visit, so it neither loses nor doubles an order.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.rollups import MONEY_SUM, ORDER_ID, SESSION_ID
-from vitrine.streaming.common import read_stream, start
+from vitrine.streaming.common import read_log, read_stream, start, write_batch_log
 from vitrine.tables import ORDERS
 
-PART = "_id_range"
-LAST_BATCH = "_last_batch"
-PARTITION_WIDTH = 1 << 20
-COLUMNS = ["website_session_id", "orders", "revenue_usd", "margin_usd", "last_order_at"]
-
-
-def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, width: int) -> None:
-    delta = batch.groupBy(SESSION_ID).agg(
-        F.count(F.lit(1)).alias("d_orders"),
-        F.sum("price_usd").cast(MONEY_SUM).alias("d_revenue"),
-        F.sum(F.col("price_usd") - F.col("cogs_usd")).cast(MONEY_SUM).alias("d_margin"),
-        F.max("created_at").alias("d_last"),
-    ).withColumn(PART, F.expr(f"{SESSION_ID} div {int(width)}"))
-    touched = [r[0] for r in delta.select(PART).distinct().collect()]
-    if not touched:
-        return
-    try:
-        existing = spark.read.parquet(f"{table_dir}/data").where(F.col(PART).isin(touched))
-    except AnalysisException:
-        existing = spark.createDataFrame(
-            [], f"website_session_id long, orders long, revenue_usd decimal(22,2), margin_usd decimal(22,2), "
-            f"last_order_at timestamp_ntz, {LAST_BATCH} long, {PART} long"
-        )
-    d, e = delta.alias("d"), existing.alias("e")
-    j = d.join(e, F.col(f"d.{SESSION_ID}") == F.col(f"e.{SESSION_ID}"), "full_outer")
-    fresh = F.col("d.d_orders").isNotNull() & (F.col(f"e.{LAST_BATCH}").isNull() | (F.col(f"e.{LAST_BATCH}") < batch_id))
-    zero = F.lit(0).cast(MONEY_SUM)
-    merged = j.select(
-        F.coalesce(F.col(f"d.{SESSION_ID}"), F.col(f"e.{SESSION_ID}")).alias(SESSION_ID),
-        F.when(fresh, F.coalesce(F.col("e.orders"), F.lit(0)) + F.col("d.d_orders")).otherwise(F.col("e.orders")).alias("orders"),
-        F.when(fresh, (F.coalesce(F.col("e.revenue_usd"), zero) + F.col("d.d_revenue")).cast(MONEY_SUM))
-        .otherwise(F.col("e.revenue_usd"))
-        .alias("revenue_usd"),
-        F.when(fresh, (F.coalesce(F.col("e.margin_usd"), zero) + F.col("d.d_margin")).cast(MONEY_SUM))
-        .otherwise(F.col("e.margin_usd"))
-        .alias("margin_usd"),
-        F.when(fresh, F.greatest(F.col("e.last_order_at"), F.col("d.d_last"))).otherwise(F.col("e.last_order_at")).alias("last_order_at"),
-        F.when(fresh, F.lit(int(batch_id)).cast("long")).otherwise(F.col(f"e.{LAST_BATCH}")).alias(LAST_BATCH),
-        F.coalesce(F.col(f"d.{PART}"), F.col(f"e.{PART}")).alias(PART),
-    )
-    # Stage first: the touched partitions are read by the plan that replaces them.
-    staging = f"{table_dir}/_staging/{batch_id}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .repartition(PART)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(f"{table_dir}/data")
-    )
+LOG_SCHEMA = (
+    "website_session_id long, orders long, revenue_usd decimal(22,2), margin_usd decimal(22,2), "
+    "last_order_at timestamp_ntz"
+)
 
 
 def start_session_revenue_stream(
@@ -79,24 +27,29 @@ def start_session_revenue_stream(
     table_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    partition_width: int = PARTITION_WIDTH,
 ) -> StreamingQuery:
     orders = read_stream(spark, source, ORDERS, max_files_per_trigger).dropDuplicates([ORDER_ID])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(batch.sparkSession, batch, batch_id, table_dir, partition_width)
+        totals = batch.groupBy(SESSION_ID).agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("price_usd").cast(MONEY_SUM).alias("revenue_usd"),
+            F.sum(F.col("price_usd") - F.col("cogs_usd")).cast(MONEY_SUM).alias("margin_usd"),
+            F.max("created_at").alias("last_order_at"),
+        )
+        write_batch_log(totals, batch_id, f"{table_dir}/visit_totals")
 
     return start(orders, sink, f"{table_dir}/_checkpoint", output_mode="append", trigger=trigger)
 
 
 def session_revenue_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Columns: website_session_id, orders, revenue_usd, margin_usd, last_order_at."""
-    try:
-        return spark.read.parquet(f"{table_dir}/data").select(*COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "website_session_id long, orders long, revenue_usd decimal(22,2), margin_usd decimal(22,2), last_order_at timestamp_ntz"
-        )
+    return read_log(spark, f"{table_dir}/visit_totals", LOG_SCHEMA).groupBy(SESSION_ID).agg(
+        F.sum("orders").alias("orders"),
+        F.sum("revenue_usd").cast(MONEY_SUM).alias("revenue_usd"),
+        F.sum("margin_usd").cast(MONEY_SUM).alias("margin_usd"),
+        F.max("last_order_at").alias("last_order_at"),
+    )
 
 
 STREAM_SESSION_REVENUE_UPSERT_SQL = """
