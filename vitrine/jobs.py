@@ -113,6 +113,11 @@ approx_distinct_users_by_channel_month = _on_tables(approx.approx_distinct_users
 approx_return_gap_quantiles = _on_tables(approx.approx_return_gap_quantiles)
 
 
+def shop_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The report on :class:`~vitrine.tables.ShopTables` behind each job that runs one."""
+    return {name: job.__wrapped__ for name, job in all_jobs().items() if hasattr(job, "__wrapped__")}
+
+
 # Loaders: each run writes below a new folder of the shared work folder and returns the clean table.
 def _run_folder(spark: SparkSession, job: str) -> str:
     from vitrine.session import work_dir
@@ -183,11 +188,12 @@ def data_quality_report(spark: SparkSession, path: str, limits: dict[str, int] |
 
 
 @shop_job
-def backfill_quarterly_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Backfill quarterly unit economics quarter by quarter into a partitioned table (resumable)."""
+def backfill_quarterly_reports(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    """Backfill quarterly unit economics quarter by quarter into a partitioned table. Given the
+    ``state`` folder of an earlier run, go on from there."""
     from vitrine.plans import reports
 
-    table = _run_folder(spark, "backfill_quarterly_reports")
+    table = state or _run_folder(spark, "backfill_quarterly_reports")
     return reports.backfill_quarterly_reports(spark, ShopTables.from_path(spark, path), table)
 
 
@@ -197,57 +203,66 @@ def analysis_report_suite(spark: SparkSession, path: str) -> DataFrame:
     from vitrine.plans import reports
 
     out = _run_folder(spark, "analysis_report_suite")
-    return reports.analysis_report_suite(spark, ShopTables.from_path(spark, path), out)
+    return reports.analysis_report_suite(spark, ShopTables.from_path(spark, path), out, shop_reports())
 
 
 # Streaming jobs: read the table as a file stream, process all that is available, then return the
-# result table. Checkpoints and logs live in a new folder of the shared work folder.
+# result table. Checkpoints and logs live in the ``state`` folder, from which the next run goes on, or else
+# in a new folder of the shared work folder.
+
+# Files that a micro-batch reads at most, so that a backlog does not arrive as one batch.
+FILES_PER_BATCH = 1000
+
+
 def _stream_result(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
-    result.write.mode("errorifexists").parquet(f"{folder}/result")
-    return spark.read.parquet(f"{folder}/result")
+    from vitrine.sources.raw import new_run_folder
+
+    out = new_run_folder(folder, "result")
+    result.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 @shop_job
-def stream_entry_page_counts(spark: SparkSession, path: str) -> DataFrame:
+def stream_entry_page_counts(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
     """Visits per landing page kept current from the page-hit stream."""
     from vitrine.streaming import common, entry_pages
     from vitrine.tables import PAGEVIEWS
 
-    out = _run_folder(spark, "stream_entry_page_counts")
-    common.run_to_end(entry_pages.start_entry_page_stream(spark, common.stream_path(path, PAGEVIEWS), out))
+    out = state or _run_folder(spark, "stream_entry_page_counts")
+    common.run_to_end(entry_pages.start_entry_page_stream(spark, common.stream_path(path, PAGEVIEWS), out, max_files_per_trigger=FILES_PER_BATCH))
     return _stream_result(spark, entry_pages.entry_page_counts(spark, out), out)
 
 
 @shop_job
-def stream_hourly_channel_sessions(spark: SparkSession, path: str) -> DataFrame:
+def stream_hourly_channel_sessions(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
     """Visits per hour and channel kept current from the visit stream."""
     from vitrine.streaming import common, hourly_channels
     from vitrine.tables import SESSIONS
 
-    out = _run_folder(spark, "stream_hourly_channel_sessions")
-    common.run_to_end(*hourly_channels.start_hourly_channel_stream(spark, common.stream_path(path, SESSIONS), out))
+    out = state or _run_folder(spark, "stream_hourly_channel_sessions")
+    common.run_to_end(*hourly_channels.start_hourly_channel_stream(spark, common.stream_path(path, SESSIONS), out, max_files_per_trigger=FILES_PER_BATCH))
     return _stream_result(spark, hourly_channels.hourly_channel_sessions(spark, out), out)
 
 
 @shop_job
-def stream_session_revenue_upsert(spark: SparkSession, path: str) -> DataFrame:
+def stream_session_revenue_upsert(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
     """Per-visit order totals upserted from the order stream."""
     from vitrine.streaming import common, session_revenue
     from vitrine.tables import ORDERS
 
-    out = _run_folder(spark, "stream_session_revenue_upsert")
-    common.run_to_end(session_revenue.start_session_revenue_stream(spark, common.stream_path(path, ORDERS), out))
+    out = state or _run_folder(spark, "stream_session_revenue_upsert")
+    common.run_to_end(session_revenue.start_session_revenue_stream(spark, common.stream_path(path, ORDERS), out, max_files_per_trigger=FILES_PER_BATCH))
     return session_revenue.session_revenue_table(spark, out)
 
 
 @shop_job
-def stream_checkout_step_counts(spark: SparkSession, path: str) -> DataFrame:
+def stream_checkout_step_counts(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
     """Daily visits and hits per checkout page kept current from the page-hit stream."""
     from vitrine.streaming import checkout_steps, common
     from vitrine.tables import PAGEVIEWS
 
-    out = _run_folder(spark, "stream_checkout_step_counts")
-    common.run_to_end(checkout_steps.start_checkout_stream(spark, common.stream_path(path, PAGEVIEWS), out))
+    out = state or _run_folder(spark, "stream_checkout_step_counts")
+    common.run_to_end(checkout_steps.start_checkout_stream(spark, common.stream_path(path, PAGEVIEWS), out, max_files_per_trigger=FILES_PER_BATCH))
     return _stream_result(spark, checkout_steps.checkout_step_counts(spark, out), out)
 
 
