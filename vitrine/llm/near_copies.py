@@ -212,8 +212,8 @@ def compare_block(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def link_near_copies(docs: DataFrame) -> DataFrame:
-    """A row for each document: ``node`` (its text), ``class_id`` (the smallest ``doc_id`` that links lead to) and
-    ``n_links`` (how many other documents are linked to it, copies included).
+    """A row for each document: ``node`` (its text), ``root`` (its class of near copies), ``class_id`` (the smallest
+    ``doc_id`` that links lead to) and ``n_links`` (how many other documents are linked to it, copies included).
 
     Texts of fewer than five words are linked if their words are equal, texts without words to each other. A
     missing text counts as empty. Rows without ``doc_id`` are compared too; a class of such rows only has no id.
@@ -254,14 +254,15 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     labelled = labelled.withColumn("root", F.coalesce("root", "node")).join(counts, "node", "left")
     classes = labelled.groupBy("root").agg(F.min("first_id").alias("class_id"))
     links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-    found = labelled.join(classes, "root").select("node", "class_id", links)
-    return signed.select("doc_id", "node").join(found, "node").select("doc_id", "node", "class_id", "n_links")
+    found = labelled.join(classes, "root").select("node", "root", "class_id", links)
+    return signed.select("doc_id", "node").join(found, "node").select("doc_id", "node", "root", "class_id", "n_links")
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near copies: the one with the smallest ``doc_id``."""
     linked = link_near_copies(docs)
-    chosen = linked.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id")
+    # Unrelated classes may have the same smallest id, or none, so the root tells them apart.
+    chosen = linked.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("root", "class_id")
     # Ids may repeat, so the text belongs to what identifies a row.
     chosen = chosen.agg(F.min("node").alias("node"))
     row = free_name(docs, "row")
