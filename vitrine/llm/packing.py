@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tokens import TextEncoder, read_vocabulary
+from vitrine.llm.tokens import TextEncoder, read_added_tokens, read_vocabulary
 from vitrine.llm.words import in_chunks
 
 #: Context sizes, longest first. Each is a power of two.
@@ -114,15 +114,16 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """One row per piece of a document, with its place in a sequence and its ``ids`` as little-endian 32-bit
     unsigned integers.
 
-    ``tokenizer_dir`` holds the vocabulary file; the default is the folder that ``TOKENIZER_DIR`` names. Each
+    ``tokenizer_dir`` holds the tokenizer's files; the default is the folder that ``TOKENIZER_DIR`` names. Each
     id lies in exactly one piece. A sequence has at most as many ids as its ``context``; shorter contexts are
     always full. A missing or empty text is packed as its end id alone. Repeated rows are packed as often as
     they occur, a missing ``doc_id`` stays missing, and an empty table gives no rows.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
+    tokens = read_vocabulary(tokenizer_dir), read_added_tokens(tokenizer_dir)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(tokens)
 
     def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = TextEncoder(vocabulary.value), TieredPacker()
+        encoder, packer = TextEncoder(*tokenizer.value), TieredPacker()
         open_docs: dict[int, list] = {}  # number of a document -> id, encoded tokens, tokens not yet placed
         numbers = {"sequence": TaskContext.get().partitionId() << 40, "group": TaskContext.get().partitionId() << 40}
         groups: dict[int, list[int]] = defaultdict(lambda: [0, 0])  # context -> its open step group, tokens left

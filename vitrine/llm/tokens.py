@@ -8,6 +8,7 @@ are cut again where a token begins with a space.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from pathlib import Path
 
@@ -17,6 +18,8 @@ import pyarrow.compute as pc
 
 #: The vocabulary in the tokenizer folder: a line for each token, its bytes in base 64 and its id.
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: The whole tokenizer in the same folder. It also lists the tokens added to the vocabulary.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # How the tokenizer splits a text before it merges bytes, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,7 +30,7 @@ REMEMBERED = 250_000
 # Marks a text's first piece, which no space precedes.
 _FIRST = "\0"
 
-# A text with one of these is encoded as a whole: white space other than single spaces and line feeds between
+# A text with one of these, or with an added token, is encoded as a whole: white space other than single spaces and line feeds between
 # words, or the mark itself.
 _ODD = (
     *("  ", " \n", "\n ", _FIRST),
@@ -42,15 +45,22 @@ def read_vocabulary(folder: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
 
 
+def read_added_tokens(folder: str | None = None) -> dict[str, int]:
+    """The tokens that the tokenizer in ``folder`` finds in a text before it splits the rest, and their ids."""
+    tokenizer = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_bytes())
+    return {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+
+
 class TextEncoder:
-    """Encodes texts with a vocabulary; strings of special tokens count as ordinary text."""
+    """Encodes texts with a vocabulary. Where a text holds an added token literally, it gets that token's id."""
 
-    def __init__(self, vocabulary: dict[bytes, int]):
+    def __init__(self, vocabulary: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
         self.encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={}
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens=added
         )
+        self.whole = (*_ODD, *added)
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[i for token, i in vocabulary.items() if token[:1] == b" "]] = True
         self._forget()
@@ -78,7 +88,7 @@ class TextEncoder:
         """The ids of each text."""
         if len(self.known) > REMEMBERED:
             self._forget()
-        odd = {i for i, text in enumerate(texts) if any(mark in text for mark in _ODD)}
+        odd = {i for i, text in enumerate(texts) if any(mark in text for mark in self.whole)}
         cut = pc.split_pattern(pa.array(["" if i in odd else _FIRST + t for i, t in enumerate(texts)], "string"), " ")
         pieces = cut.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -90,6 +100,6 @@ class TextEncoder:
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], lengths)]
         cuts = ends[cut.offsets.to_numpy()]
         return [
-            np.array(self.encoding.encode_ordinary(text), np.uint32) if i in odd else ids[cuts[i] : cuts[i + 1]]
+            np.array(self.encoding.encode(text, allowed_special="all"), np.uint32) if i in odd else ids[cuts[i] : cuts[i + 1]]
             for i, text in enumerate(texts)
         ]
