@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ _ENDPOINT = re.compile(
     r"""\b[a-z][a-z0-9+.]{1,15}://[^\s"'<>]{4,}|\b(?:host|endpoint|server)["']?\x20{0,9}[:=]\x20{0,9}["']?[\w.:-]{4,}""",
     re.IGNORECASE | re.ASCII,
 )
-_RANDOM_WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,128}(?![A-Za-z0-9+/_=-])")
+_RANDOM_WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
 _PIN = re.compile(
     r"""\b(?:pass|pwd|pw|key|auth)["']?\x20{0,9}[:=]\x20{0,9}["']?([^\s"']{4,})""", re.IGNORECASE | re.ASCII
 )
@@ -94,9 +95,10 @@ def linked_secrets(text: str, plain: list[Span]) -> list[Span]:
     found = set()
     secrets.sort()
     at = [s[0] for s in secrets]
-    longest = max((s[1] - s[0] for s in secrets), default=0)
+    # Where the secrets up to each one end at the latest: a long secret may start far away and still be near.
+    ends = list(accumulate((s[1] for s in secrets), max))
     for part in identifiers + endpoints:
-        for secret in secrets[bisect_left(at, part[0] - REACH - longest) : bisect_left(at, part[1] + REACH)]:
+        for secret in secrets[bisect_left(ends, part[0] - REACH) : bisect_left(at, part[1] + REACH)]:
             apart = max(secret[0] - part[1], part[0] - secret[1])
             if 0 <= apart <= REACH and scope(secret) == scope(part):
                 found |= {part, secret}
