@@ -1,8 +1,12 @@
-"""Known licences: whole texts of short licences and the usual one-line notices of long ones.
+"""Known licences: whole texts, those of long licences in ``licence_files``, and the usual one-line notices.
 
 Copyright lines are left out, because the comparison drops them. Line breaks don't matter.
 """
 
+from __future__ import annotations
+
+from importlib.resources import files
+
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
 SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
@@ -95,6 +99,31 @@ software.
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
+# After this line, long licences only explain how to apply them.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def usual_forms(text: str) -> set[str]:
+    """``text`` as documents hold it: with and without its title, and what follows the terms.
+
+    The title is the first line, or all lines before the first empty one. A copyright line that is still to be
+    filled in is left out too, as filled ones are.
+    """
+    text = text.strip()
+    if "\n" not in text:
+        return {text}
+    whole = {text, "\n".join(line for line in text.split("\n") if "[yyyy]" not in line)}
+    terms = text.partition(_END_OF_TERMS)[0]
+    whole |= {terms, terms + _END_OF_TERMS} if terms != text else set()
+    return whole | {form.partition(end)[2] for form in whole for end in ("\n", "\n\n")} - {""}
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Name and text of every known licence and notice, in each usual form."""
+    stored = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath("licence_files").iterdir()]
+    return [(name, form) for name, text in [*LICENCE_TEXTS, *sorted(stored)] for form in sorted(usual_forms(text))]
+
+
 #: Spellings that licences use alike, each with the one that the comparison keeps. Lower case, without punctuation.
 EQUIVALENT_SPELLINGS = {
     "licence": "license",

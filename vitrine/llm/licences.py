@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.licence_texts import EQUIVALENT_SPELLINGS, LICENCE_TEXTS
+from vitrine.llm.licence_texts import EQUIVALENT_SPELLINGS, known_texts
 
 # A line that only says who holds the copyright.
 _COPYRIGHT_LINE = r"(?mi)^[ \t/*#;-]*+(?:copyright\b|\(c\)|©)(?=.*(?:\(c\)|©|\d{4})).*$"
@@ -44,7 +44,7 @@ def known_digests(licences: DataFrame) -> DataFrame:
 
 def builtin_licences(docs: DataFrame) -> DataFrame:
     """The licences that the library knows, as rows of ``licence`` and ``text``."""
-    return docs.sparkSession.createDataFrame(LICENCE_TEXTS, "licence string, text string")
+    return docs.sparkSession.createDataFrame(known_texts(), "licence string, text string")
 
 
 def find_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFrame:
