@@ -215,8 +215,9 @@ def fingerprint_with_successor(docs: DataFrame, edit: Callable[[str, str], str]
 
 
 def near_copy_classes(marked: DataFrame) -> DataFrame:
-    """``doc_id`` and ``class_id``, the smallest ``doc_id`` among its near copies, of rows with ``doc_id`` and
-    ``fingerprint``. Equal fingerprints are one candidate however often they occur."""
+    """``marked`` with a column ``class_id``, the smallest ``doc_id`` among a row's near copies, from rows with
+    ``doc_id`` and ``fingerprint``. Equal fingerprints are one candidate however often they occur."""
+    marked = written(marked)
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     deal = np.random.RandomState(3)
     bands = []
@@ -233,4 +234,4 @@ def near_copy_classes(marked: DataFrame) -> DataFrame:
     found = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
     of_node = found.select("node", "root").join(classes, "root").select("node", "class_id")
-    return marked.select("doc_id", F.xxhash64("fingerprint").alias("node")).join(of_node, "node").select("doc_id", "class_id")
+    return marked.withColumn("node", F.xxhash64("fingerprint")).join(of_node, "node").drop("node")

@@ -63,8 +63,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's fingerprint, and how alike it is to an edited text's and to the next document's."""
-    return edit_fingerprints.fingerprint_with_successor(documents(spark, folder))
+    """Each document's fingerprint, how alike it is to an edited text's and to the next document's, and the class
+    of near copies that it belongs to."""
+    return edit_fingerprints.near_copy_classes(edit_fingerprints.fingerprint_with_successor(documents(spark, folder)))
 
 
 def near_copy_links(spark: SparkSession, folder: str) -> DataFrame:
