@@ -67,7 +67,7 @@ def estimate_accuracies(patterns: np.ndarray, times: np.ndarray) -> tuple[np.nda
 
 
 def train_from_heuristics(docs: DataFrame, most: int = TRAINING_ROWS) -> HashedScorer:
-    """Fit the linear model. The votes of all documents are counted; at most about ``most`` train the model."""
+    """Fit the linear model. The votes of all documents are counted; at most ``most`` train the model."""
 
     def vote(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -96,12 +96,16 @@ def train_from_heuristics(docs: DataFrame, most: int = TRAINING_ROWS) -> HashedS
                 some = [(t, p) for t, p in zip(texts, picks) if p < max(rates)]
                 if some:
                     labels = [chances[row.tobytes()] for row in votes(text_counts([t for t, _ in some])[1])]
-                    rows = [(t, label) for (t, p), label in zip(some, labels) if p < rates[label >= 0.5]]
-                    yield pd.DataFrame(rows, columns=["text", "label"])
-
-    # The hash of the text picks it, so copies are picked together and reruns agree.
-    pick = (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)).alias("pick")
-    return fit_scorer(texts.select("text", pick).mapInPandas(sample, "text string, label double"))
+                    shares = [p / rates[label >= 0.5] for (_, p), label in zip(some, labels)]
+                    rows = [(t, label, share) for (t, _), label, share in zip(some, labels, shares) if share < 1]
+                    yield pd.DataFrame(rows, columns=["text", "label", "share"])
+
+    # A hash picks the documents, so that reruns agree. With the id in it, copies of a text are picked one by one.
+    pick = (F.pmod(F.xxhash64(F.col("text").cast("string"), "doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("pick")
+    picked = docs.select(F.col("text").cast("string"), pick)
+    picked = picked.mapInPandas(sample, "text string, label double, share double")
+    # Chance, or copies with the same id, may pick too many. Both classes then lose the same share.
+    return fit_scorer(picked.orderBy("share").limit(most).select("text", "label"))
 
 
 def good_chance(docs: DataFrame, model: HashedScorer, name: str = "quality") -> DataFrame:
