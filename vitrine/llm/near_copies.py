@@ -34,6 +34,8 @@ JOINS_FROM, LEADS_BELOW = 0.4, 0.75
 
 # Nodes of one shared prefix that a task gathers at first, and nodes of a block whose pairs are compared.
 PREFIX_PIECE, BLOCK = 20_000, 1000
+# Rows that a task hands on at once.
+BATCH_ROWS = 5000
 
 
 def prefix_length(threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> int:
@@ -110,9 +112,23 @@ def in_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.D
         yield pd.concat(kept, ignore_index=True)
 
 
+def in_batches(groups: Iterable[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """The columns of many small groups in few tables."""
+    kept: list[dict[str, np.ndarray]] = []
+    rows = 0
+    for group in groups:
+        kept.append(group)
+        rows += len(group["node"])
+        if rows >= BATCH_ROWS:
+            yield pd.DataFrame({name: np.concatenate([g[name] for g in kept]) for name in group})
+            kept, rows = [], 0
+    if kept:
+        yield pd.DataFrame({name: np.concatenate([g[name] for g in kept]) for name in kept[0]})
+
+
 def gather_around_leaders(
     batches: Iterable[pd.DataFrame], joins_from: float, leads_below: float
-) -> Iterator[pd.DataFrame]:
+) -> Iterator[dict[str, np.ndarray]]:
     """From rows sorted by ``prefix``, ``piece`` and ``node``: each node with the smallest node of its group, and
     with its signature if it leads others. Groups that share a node are one."""
     for group in in_groups(batches, ["prefix", "piece"]):
@@ -131,10 +147,26 @@ def gather_around_leaders(
             leads[leader] = True
             waiting = waiting[(alike[waiting] < leads_below) & (waiting != leader)]
         nodes = group["node"].to_numpy()
-        signatures = [s if lead else None for s, lead in zip(group["signature"], leads)]
-        yield pd.DataFrame(
-            {"node": nodes, "root": nodes[first], "prefix": group["prefix"], "signature": signatures}
-        )
+        signatures = np.where(leads, group["signature"].to_numpy(object), None)
+        yield {"node": nodes, "root": nodes[first], "prefix": group["prefix"].to_numpy(), "signature": signatures}
+
+
+def dealt_leaders(leaders: DataFrame) -> DataFrame:
+    """``leaders`` with the ``piece`` of their ``prefix`` in which a task compares them.
+
+    No piece is much larger than PREFIX_PIECE. Where a prefix has more leaders, they are dealt into halves of pieces,
+    and each half meets each other one, so that any two leaders are in a piece together.
+    """
+    count = F.col("count")
+    halves = F.when(count > PREFIX_PIECE, F.ceil(2 * count / PREFIX_PIECE)).otherwise(2).cast("int")
+    sizes = leaders.groupBy("prefix").count().select("prefix", halves.alias("halves"))
+    # Two halves make one piece, so all leaders may be in the first.
+    half = F.when(F.col("halves") > 2, F.pmod(F.xxhash64("node"), "halves")).otherwise(0).cast("int")
+    others = F.when(F.col("halves") > 2, F.sequence(F.lit(0), F.col("halves") - 1)).otherwise(F.array(F.lit(1)))
+    dealt = leaders.join(sizes, "prefix").withColumn("half", half)
+    dealt = dealt.withColumn("other", F.explode(others)).where("other != half")
+    piece = F.least("half", "other") * F.col("halves") + F.greatest("half", "other")
+    return dealt.withColumn("piece", piece).select("prefix", "piece", "node", "signature")
 
 
 def grouped_by_prefix(nodes: DataFrame, joins_from: float, leads_below: float) -> DataFrame:
@@ -152,16 +184,16 @@ def grouped_by_prefix(nodes: DataFrame, joins_from: float, leads_below: float) -
     schema = "node long, root long, prefix long, signature binary"
 
     def around_leaders(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return gather_around_leaders(batches, joins_from, leads_below)
+        return in_batches(gather_around_leaders(batches, joins_from, leads_below))
 
     def gather(found: DataFrame) -> DataFrame:
         sorted_rows = found.repartition("prefix", "piece").sortWithinPartitions("prefix", "piece", "node")
         return sorted_rows.select("prefix", "piece", "node", "signature").mapInPandas(around_leaders, schema)
 
     first = written(gather(rows))
-    # Where a prefix was gathered in pieces, their leaders are gathered once more.
+    # Where a prefix was gathered in pieces, their leaders are gathered once more, across the pieces.
     split = shared.where(F.col("count") > PREFIX_PIECE).select("prefix")
-    leaders = first.where("signature is not null").join(split, "prefix").withColumn("piece", F.lit(0))
+    leaders = dealt_leaders(first.where("signature is not null").join(split, "prefix"))
     return connected(first.select("node", "root").unionByName(gather(leaders).select("node", "root")))
 
 
