@@ -52,7 +52,7 @@ def find_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
     ``notices``, the sorted licences that a single line of it names with a known notice.
 
     ``licences`` (``licence``, ``text``) replaces the built-in ones. It must fit in memory: its digests go to
-    each executor as one map. A missing text has no digest, and neither it nor an empty one has a licence;
+    each executor, for the notices as one map. A missing text has no digest, and neither it nor an empty one has a licence;
     repeated rows and rows without ``doc_id`` are kept.
     """
     known = known_digests(licences if licences is not None else builtin_licences(docs))
@@ -64,9 +64,9 @@ def find_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
         F.transform(F.split("plain", "\n"), lambda line: F.sha2(F.trim(line), 256)).alias("lines"),
     )
     notices = F.transform("lines", lambda line: F.col("known")[line])
-    return digests.crossJoin(F.broadcast(lookup)).select(
+    return digests.join(F.broadcast(known), "digest", "left").crossJoin(F.broadcast(lookup)).select(
         "doc_id",
         "digest",
-        F.col("known")[F.col("digest")].alias("licence"),
+        "licence",
         F.coalesce(F.array_sort(F.array_distinct(F.array_compact(notices))), F.array()).alias("notices"),
     )
