@@ -11,8 +11,10 @@ from vitrine.llm import (
     near_copies,
     packing,
     personal_data,
+    phrases,
     quality_rules,
     secrets,
+    token_counts,
     toxicity,
     weak_labels,
 )
@@ -76,3 +78,13 @@ def near_copy_links(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document."""
     return personal_data.personal_data_digests(documents(spark, folder))
+
+
+def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """The number of tokens of each document. ``cache`` is a folder that keeps counts for later runs."""
+    return token_counts.count_tokens(documents(spark, folder), cache)
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, folder))

@@ -4,20 +4,31 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.session import work_dir
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Write ``df`` once and return it as read back, so that later steps neither compute it again nor depend
-    on executors that may be lost. Spark deletes the folder when its session's process ends."""
-    spark = df.sparkSession
+def new_folder(spark: SparkSession) -> str:
+    """The path of a folder in the shared folder that nothing has used. Spark deletes it when its session's process
+    ends."""
     folder = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return folder
+
+
+def exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` once and return it as read back, so that later steps neither compute it again nor depend
+    on executors that may be lost."""
+    folder = new_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def free_name(df: DataFrame, name: str) -> str:

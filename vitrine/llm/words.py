@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 # The characters that separate words, and a byte lookup for them.
 SPACE = " \t\n\x0b\x0c\r"
@@ -82,6 +83,19 @@ def split_words(texts: list[str], alike: bytes | None = None) -> Words:
     return Words(data, text_starts, starts, ends, hashes, np.searchsorted(starts, text_starts))
 
 
+def coded_words(words: Words) -> tuple[np.ndarray, pa.Array]:
+    """A number for each word, equal where words are equal, and the distinct words in the order of their numbers."""
+    lengths = words.ends - words.starts
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.starts] += 1
+    edges[words.ends] -= 1
+    letters = words.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+    offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(letters))]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
+
 def in_chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """``texts`` in order, in lists of about :data:`CHUNK_BYTES`; a missing text becomes an empty one."""
     chunk: list[str] = []
