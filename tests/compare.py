@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with expected rows."""
+"""Order-insensitive comparison of a Spark result with expected rows, which DuckDB can work out from the same tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+from vitrine.tables import SCHEMAS, TABLE_NAMES, ShopTables, table_path
+
 REL_TOL = 1e-9
 
 
@@ -63,3 +65,22 @@ def assert_matches_sql(df, con, sql: str, label: str = "") -> None:
     cols, expected = rows_of_duck(con, sql)
     assert df.columns == cols, f"{label}: columns {df.columns} != {cols}"
     assert_same_rows(rows_of_spark(df), expected, label)
+
+
+def shop_at(spark, path: str) -> ShopTables:
+    return ShopTables.from_path(spark, path)
+
+
+def shop_of(spark, **rows: list[tuple]) -> ShopTables:
+    """Shop tables with the given rows, by table name."""
+    return ShopTables.from_frames(spark, **{name: spark.createDataFrame(r, SCHEMAS[name]) for name, r in rows.items()})
+
+
+def duck(path: str):
+    """A DuckDB connection with the shop tables of ``path`` as views under their names."""
+    import duckdb
+
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(path, name)}')")
+    return con

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder, and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from vitrine.session import RECOMMENDED_CONF
-from vitrine.tables import TABLE_NAMES, ShopTables, table_path
 
 
 def _data_root() -> str:
@@ -57,17 +56,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def shop_at(spark, path: str) -> ShopTables:
-    return ShopTables.from_path(spark, path)
-
-
-def duck(path: str):
-    """A DuckDB connection with the shop tables of ``path`` as views under their names."""
-    import duckdb
-
-    con = duckdb.connect()
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(path, name)}')")
-    return con

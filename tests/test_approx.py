@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck, shop_at
+from compare import duck, shop_at
 from vitrine.plans import approx
 from vitrine.plans.loyalty import _PAIRS_SQL
 

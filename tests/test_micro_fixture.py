@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from vitrine.plans import commerce, content, funnels, loyalty, seasonality, traffic
+from vitrine.plans import advertising, commerce, content, funnels, loyalty, seasonality, traffic
 from vitrine.plans.reports import backfill_quarterly_reports
 from vitrine.tables import ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SCHEMAS, SESSIONS, ShopTables
 
@@ -150,6 +150,71 @@ def test_yearly_conversion_and_shares(shop):
     }
 
 
+def test_source_conversion(shop):
+    assert _set(traffic.source_conversion(shop)) == {
+        ("gsearch", "nonbrand", G, 1, 1, 100.0),
+        (None, None, None, 2, 0, 0.0),
+        (None, None, G, 1, 1, 100.0),
+        ("bsearch", "brand", B, 1, 0, 0.0),
+        ("socialbook", "pilot", S, 1, 0, 0.0),
+    }
+
+
+def test_top_pages_leave_out_2015(shop):
+    pages = ["/lander-2", "/products", "/cart", "/home"]
+    once = ["/the-original-mr-fuzzy", "/the-forever-love-bear", "/shipping"]
+    assert _set(content.top_pages(shop)) == {(p, 2) for p in pages} | {(p, 1) for p in once}
+
+
+def test_search_campaigns_by_device(shop):
+    assert _set(traffic.search_campaign_device_share(shop)) == {
+        ("gsearch", "nonbrand", 1, 0.0, 100.0),
+        ("bsearch", "brand", 1, 100.0, 0.0),
+    }
+    assert _set(traffic.nonbrand_device_source_conversion(shop)) == {("desktop", "gsearch", 1, 1, 100.0)}
+
+
+def test_direct_and_organic_over_the_whole_history(shop):
+    # The visit of 2015 is among the others.
+    assert _set(traffic.direct_vs_organic(shop)) == {("direct_type_in", 2), ("gsearch_organic", 1), ("others", 4)}
+
+
+def test_quarters(shop):
+    assert _set(seasonality.quarterly_seasonality(shop)) == {
+        (2012, 1, 3, 2, 1.5, 2 / 3),
+        (2012, 2, 2, 0, None, 0.0),
+        (2014, 4, 1, 0, None, 0.0),
+    }
+
+
+def test_new_against_returning_visits(shop):
+    assert _set(loyalty.channel_new_vs_repeat(shop)) == {
+        ("paid_nonbrand", 1, 0),
+        ("direct_type_in", 1, 1),
+        ("organic_search", 0, 1),
+        ("paid_brand", 1, 0),
+        ("paid_social", 0, 1),
+    }
+    assert _set(loyalty.new_vs_repeat_value(shop)) == {(0, 3, 1 / 3, 49.99 / 3), (1, 3, 1 / 3, 99.98 / 3)}
+
+
+def test_orders_are_credited_to_all_visits_before_them(shop):
+    # User 10 ordered on the first visit, and again on the second one.
+    found = {r.channel_group: (r.first_touch_usd, r.last_touch_usd, r.shared_usd) for r in advertising.order_channel_attribution(shop).collect()}
+    assert found == {
+        "paid_nonbrand": (Decimal("149.97"), Decimal("49.99"), pytest.approx(99.98)),
+        "organic_search": (Decimal("0.00"), Decimal("99.98"), pytest.approx(49.99)),
+    }
+
+
+def test_users_who_may_still_return_are_not_lost(shop):
+    curve = lambda *until: [tuple(r) for r in loyalty.return_visit_curve(shop, *until).orderBy("gap_days").collect()]
+    assert curve() == [(1, 1, 3, pytest.approx(1 / 3)), (7, 1, 2, pytest.approx(2 / 3))]
+    # User 12 came the day before and was watched for no day at all.
+    assert curve(dt.datetime(2012, 6, 2)) == [(7, 1, 2, 0.5)]
+    assert curve(dt.datetime(2012, 3, 8)) == []
+
+
 def test_daypart_counts_only_hours_with_visits(shop):
     # Both Mondays have visits at nine, two and one; the others fall on a Friday, a Saturday and a Wednesday.
     assert _set(seasonality.daypart_session_profile(shop)) == {

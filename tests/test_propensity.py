@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import shop_at
+from compare import shop_at
 from vitrine.functions.period import Period
 from vitrine.plans import propensity
 

@@ -8,10 +8,9 @@ import os
 
 import pytest
 
-from compare import assert_matches_sql
-from conftest import duck, shop_at
+from compare import assert_matches_sql, duck, shop_at
 
-MODULES = ["traffic", "content", "funnels", "seasonality", "commerce", "loyalty", "visits"]
+MODULES = ["traffic", "content", "funnels", "seasonality", "commerce", "loyalty", "visits", "paths", "advertising", "experiments"]
 
 
 def _cases():

@@ -12,6 +12,7 @@ from vitrine.operators.sequence import (
     id_bucket,
     running_sums,
     running_sums_plain,
+    with_last_match,
     with_neighbor,
     with_neighbor_plain,
 )
@@ -41,6 +42,31 @@ def test_with_neighbor_matches_plain_window(spark):
         assert_same_rows(rows_of_spark(fast), rows_of_spark(plain), direction)
 
 
+def test_last_match_is_the_last_earlier_row_that_matches(spark):
+    rows = _rows(11)
+    df = spark.createDataFrame(rows, "k long, oid long, url string, v int")
+    found = with_last_match(df, "k", ["oid"], ["oid", "v"], F.col("url") == "/a", id_bucket("oid", 37))
+    expected = []
+    for key, oid, url, v in rows:
+        earlier = [r for r in rows if r[0] == key and r[1] < oid and r[2] == "/a"]
+        last = max(earlier, key=lambda r: r[1]) if earlier else (None,) * 4
+        expected.append((key, oid, url, v, last[1], last[3]))
+    assert_same_rows(rows_of_spark(found), expected, "last match")
+
+
+def test_rows_are_read_and_shuffled_once(spark, tmp_path):
+    spark.createDataFrame(_rows(), "k long, oid long, url string, v int").write.parquet(str(tmp_path / "rows"))
+    df, bucket = spark.read.parquet(str(tmp_path / "rows")), id_bucket("oid", 37)
+    for found in (
+        with_neighbor(df, "k", ["oid"], ["v"], bucket).select("k", "next_v"),
+        with_last_match(df, "k", ["oid"], ["v"], F.col("url") == "/a", bucket).select("v", "last_v"),
+        running_sums(df, "k", ["oid"], {"total": F.col("v")}, bucket).select("url", "total"),
+    ):
+        found.collect()
+        final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("FileScan") == 1
+
+
 def test_running_sums_match_plain_window(spark):
     df = spark.createDataFrame(_rows(3), "k long, oid long, url string, v int")
     values = {"total_v": F.col("v").cast("long"), "a_hits": (F.col("url") == "/a").cast("long")}

@@ -10,8 +10,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from compare import assert_matches_sql
-from conftest import duck
+from compare import assert_matches_sql, duck
 from vitrine.streaming import checkout_steps, common, entry_pages, hourly_channels, session_revenue
 from vitrine.tables import ORDERS, PAGEVIEWS, SESSIONS, table_path
 

@@ -12,7 +12,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import approx, commerce, content, funnels, loyalty, seasonality, traffic, visits
+from vitrine.plans import (
+    advertising,
+    approx,
+    commerce,
+    content,
+    experiments,
+    forecast,
+    funnels,
+    loyalty,
+    paths,
+    seasonality,
+    traffic,
+    visits,
+)
 from vitrine.tables import ShopTables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -64,6 +77,7 @@ landing_page_test_results = _on_tables(content.landing_page_test_results)
 sessionize_hits_by_gap = _on_tables(visits.sessionize_hits_by_gap)
 session_duration_profile = _on_tables(visits.session_duration_profile)
 landing_page_test_by_device = _on_tables(content.landing_page_test_by_device)
+landing_page_test_certainty = _on_tables(experiments.landing_page_test_certainty)
 
 # Funnels
 session_funnel_flags = _on_tables(funnels.session_funnel_flags)
@@ -72,10 +86,13 @@ gsearch_nonbrand_step_ratios = _on_tables(funnels.gsearch_nonbrand_step_ratios)
 product_page_funnels = _on_tables(funnels.product_page_funnels)
 product_page_visit_funnels = _on_tables(funnels.product_page_visit_funnels)
 billing_page_test = _on_tables(funnels.billing_page_test)
+segment_visit_funnel = _on_tables(paths.segment_visit_funnel)
+purchase_paths = _on_tables(paths.purchase_paths)
 
 # Seasonality
 quarterly_seasonality = _on_tables(seasonality.quarterly_seasonality)
 monthly_trend = _on_tables(seasonality.monthly_trend)
+daily_visit_forecast = _on_tables(forecast.daily_visit_forecast)
 daypart_session_profile = _on_tables(seasonality.daypart_session_profile)
 hourly_order_profile = _on_tables(seasonality.hourly_order_profile)
 
@@ -97,6 +114,7 @@ product_launch_months = _on_tables(commerce.product_launch_months)
 user_next_visit = _on_tables(loyalty.user_next_visit)
 first_return_gap = _on_tables(loyalty.first_return_gap)
 return_gap_histogram = _on_tables(loyalty.return_gap_histogram)
+return_visit_curve = _on_tables(loyalty.return_visit_curve)
 second_visit_channel = _on_tables(loyalty.second_visit_channel)
 repeat_visit_histogram = _on_tables(loyalty.repeat_visit_histogram)
 channel_new_vs_repeat = _on_tables(loyalty.channel_new_vs_repeat)
@@ -107,6 +125,10 @@ customer_lifetime_value_total_spend = _on_tables(loyalty.customer_lifetime_value
 user_visit_summary = _on_tables(loyalty.user_visit_summary)
 monthly_return_cohorts = _on_tables(loyalty.monthly_return_cohorts)
 
+# Paid traffic
+return_on_ad_spend = _on_tables(advertising.return_on_ad_spend)
+order_channel_attribution = _on_tables(advertising.order_channel_attribution)
+
 # Approximate counts
 approx_daily_unique_visitors = _on_tables(approx.approx_daily_unique_visitors)
 approx_distinct_users_by_channel_month = _on_tables(approx.approx_distinct_users_by_channel_month)
@@ -126,6 +148,31 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return new_run_folder(work_dir(spark), job)
 
 
+@shop_job
+def abandoned_cart_audience(spark: SparkSession, path: str) -> DataFrame:
+    """Users who left a cart and have not ordered since, written as a table for ads and e-mail."""
+    audience = advertising.abandoned_carts(ShopTables.from_path(spark, path))
+    out = f"{_run_folder(spark, 'abandoned_cart_audience')}/audience"
+    audience.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(audience.schema).parquet(out)
+
+
+@shop_job
+def rolling_unique_visitors(spark: SparkSession, path: str, state: str | None = None) -> DataFrame:
+    """Different visitors of the last 7 and 28 days, from a sketch per day kept in the ``state`` folder. A run with a
+    state folder reads only the visits since the last day in it."""
+    from vitrine.plans import unique_visitors
+
+    folder = state or _run_folder(spark, "rolling_unique_visitors")
+    store = f"{folder.rstrip('/')}/days"
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(store)
+    last = None
+    if hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop):
+        last = unique_visitors.stored_days(spark, store).agg({"visit_date": "max"}).first()[0]
+    unique_visitors.update_store(ShopTables.from_path(spark, path).sessions, store, last)
+    return unique_visitors.rolling_unique_visitors(unique_visitors.stored_days(spark, store))
+
+
 @shop_job
 def load_sessions(spark: SparkSession, path: str) -> DataFrame:
     """Validate raw visit files into one clean row per visit (see :func:`vitrine.sources.loaders.load_sessions`)."""

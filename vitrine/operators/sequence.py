@@ -20,11 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _BUCKET = "_seq_bucket"
 _EDGE = "_seq_edge"
+_END = "_seq_end"
+_MATCH = "_seq_match"
+_BEFORE = "_seq_before"
 _KV = "_seq_kv"
 _KN = "_seq_kn"
 _PART = [_KV, _KN, _BUCKET]
@@ -48,6 +51,16 @@ def _keyed(df: DataFrame, key: str, bucket: Column) -> DataFrame:
     return df.withColumns({_KV: F.coalesce(F.col(key), F.lit(0)), _KN: F.col(key).isNull(), _BUCKET: bucket})
 
 
+def _in_bucket(df: DataFrame, order: Sequence[str]) -> WindowSpec:
+    """The window over one bucket of a key.
+
+    ``order`` alone puts the rows in order. The other columns follow only so that every plan over this window needs the
+    very same columns: Spark then shuffles the rows once, and a row and the edges of its bucket read that shuffle. For
+    the same reason both select all columns first and what they need afterwards.
+    """
+    return Window.partitionBy(*_PART).orderBy(*_unique([*order, *df.columns]))
+
+
 def _unique(names: Sequence[str]) -> list[str]:
     seen: list[str] = []
     for n in names:
@@ -74,27 +87,46 @@ def with_neighbor(
         raise ValueError("direction must be 'next' or 'prev'")
     prefix = prefix if prefix is not None else f"{direction}_"
     fields = _unique([*order, *carry])
-    shift = F.lead if direction == "next" else F.lag
+    towards, away = (F.lead, F.lag) if direction == "next" else (F.lag, F.lead)
 
     d = _keyed(df, key, bucket)
-    w = Window.partitionBy(*_PART).orderBy(*order)
-    inner = d.select("*", *[shift(F.col(c)).over(w).alias(prefix + c) for c in fields])
+    w = _in_bucket(df, order)
+    inner = d.select("*", *[towards(F.col(c)).over(w).alias(prefix + c) for c in fields])
 
     # One row per bucket: its first row (for "next") or last row (for "prev"), handed to the
     # neighbouring non-empty bucket of the same key.
-    edge_of = F.min if direction == "next" else F.max
-    edges = d.groupBy(*_PART).agg(edge_of(F.struct(*[F.col(c) for c in fields])).alias(_EDGE))
+    edges = d.select("*", away(F.col(order[0])).over(w).isNull().alias(_END)).where(_END)
     wb = Window.partitionBy(_KV, _KN).orderBy(_BUCKET)
     target = F.lag(_BUCKET).over(wb) if direction == "next" else F.lead(_BUCKET).over(wb)
-    edges = edges.select(_KV, _KN, target.alias(_BUCKET), F.col(_EDGE)).where(F.col(_BUCKET).isNotNull())
+    edges = edges.select(_KV, _KN, target.alias(_BUCKET), F.struct(*fields).alias(_EDGE)).where(F.col(_BUCKET).isNotNull())
 
     joined = inner.join(edges, _PART, "left")
     at_edge = F.col(prefix + order[0]).isNull()
     filled = [
         F.when(at_edge, F.col(_EDGE).getField(c)).otherwise(F.col(prefix + c)).alias(prefix + c) for c in fields
     ]
-    keep = [F.col(c) for c in df.columns]
-    return joined.select(*keep, *filled)
+    return joined.select(*[F.col(c) for c in df.columns], *filled)
+
+
+def with_last_match(
+    df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], matches: Column, bucket: Column, prefix: str = "last_"
+) -> DataFrame:
+    """Add the ``carry`` columns of the last earlier row of the same ``key`` for which ``matches`` holds (an as-of
+    lookup within one table). They are null where there is none.
+
+    A bucket hands on its last match, or the one it got, so a key's rows are never read by one task.
+    """
+    d = _keyed(df, key, bucket).withColumn(_MATCH, F.when(matches, F.struct(*[F.col(c) for c in carry])))
+    w = _in_bucket(df, order)
+    before = F.last(_MATCH, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    inner = d.select("*", before.alias(_BEFORE))
+    # The last row of a bucket knows the last match of the bucket.
+    ends = d.select("*", F.coalesce(_MATCH, before).alias(_EDGE), F.lead(order[0]).over(w).isNull().alias(_END)).where(_END)
+    earlier = Window.partitionBy(_KV, _KN).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(*_PART, F.last(_EDGE, ignorenulls=True).over(earlier).alias(_EDGE)).where(F.col(_EDGE).isNotNull())
+    found = F.coalesce(_BEFORE, _EDGE)
+    joined = inner.join(handed, _PART, "left")
+    return joined.select(*[F.col(c) for c in df.columns], *[found.getField(c).alias(prefix + c) for c in carry])
 
 
 def running_sums(
@@ -106,16 +138,14 @@ def running_sums(
 ) -> DataFrame:
     """Add, per name in ``values``, the sum of that value over all rows of the key up to and
     including this one in ``order``. Null values count as 0."""
-    d = _keyed(df, key, bucket)
     tmp = {name: f"_seq_v_{i}" for i, name in enumerate(values)}
-    d = d.select("*", *[F.coalesce(values[name], F.lit(0)).alias(tmp[name]) for name in values])
-    w = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = d.select(
-        *[F.col(c) for c in df.columns],
-        *_PART,
-        *[F.sum(F.col(tmp[n])).over(w).alias(f"_seq_in_{i}") for i, n in enumerate(values)],
-    )
-    totals = d.groupBy(*_PART).agg(*[F.sum(F.col(tmp[n])).alias(f"_seq_t_{i}") for i, n in enumerate(values)])
+    d = _keyed(df, key, bucket).select("*", *[F.coalesce(values[name], F.lit(0)).alias(tmp[name]) for name in values])
+    w = _in_bucket(df, order)
+    so_far = [F.sum(tmp[n]).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) for n in values]
+    inner = d.select("*", *[total.alias(f"_seq_in_{i}") for i, total in enumerate(so_far)])
+    # The sums at the last row of a bucket are the bucket's totals.
+    totals = [total.alias(f"_seq_t_{i}") for i, total in enumerate(so_far)]
+    totals = d.select("*", *totals, F.lead(order[0]).over(w).isNull().alias(_END)).where(_END)
     wk = Window.partitionBy(_KV, _KN).orderBy(_BUCKET)
     wb = wk.rowsBetween(Window.unboundedPreceding, -1)
     # The first bucket of a key starts from 0 and is left out, so the summary holds only keys that span

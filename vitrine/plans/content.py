@@ -252,7 +252,7 @@ GROUP BY 1, 2
 """
 
 
-def _test_arm_visits(shop: ShopTables, page_a: str, page_b: str) -> DataFrame:
+def landing_test_visits(shop: ShopTables, page_a: str, page_b: str) -> DataFrame:
     """Visits landing on ``page_a`` or ``page_b`` from the first to the last landing on ``page_b``.
 
     The window bounds are one global aggregate, a single row, so they are broadcast and applied as a
@@ -274,7 +274,7 @@ def landing_page_test_results(shop: ShopTables, page_a: str = "/home", page_b: s
     in the window, bounced visits, orders, bounce and conversion rates (× 100).
     Columns: landing_page, sessions, bounced_sessions, orders, bounce_rate, conv_rate.
     """
-    tested = _test_arm_visits(shop, page_a, page_b)
+    tested = landing_test_visits(shop, page_a, page_b)
     joined = tested.join(orders_per_session(shop.orders).select(SESSION_ID, "orders"), SESSION_ID, "left")
     return (
         joined.groupBy("landing_page")
@@ -316,7 +316,7 @@ def landing_page_test_by_device(shop: ShopTables, page_a: str = "/home", page_b:
     per-device rows add up to the overall readout.
     Columns: device_type, landing_page, sessions, bounced_sessions, orders, bounce_rate, conv_rate.
     """
-    tested = _test_arm_visits(shop, page_a, page_b)
+    tested = landing_test_visits(shop, page_a, page_b)
     device = visits(shop.sessions, None, ["device_type"])
     joined = tested.join(device, SESSION_ID, "left").join(
         orders_per_session(shop.orders).select(SESSION_ID, "orders"), SESSION_ID, "left"

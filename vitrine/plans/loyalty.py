@@ -9,6 +9,8 @@ outside the period is not seen.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +19,14 @@ from vitrine.functions.calendar import month_start
 from vitrine.functions.period import ANALYSIS_PERIOD, Period
 from vitrine.functions.ratios import percent, ratio
 from vitrine.operators.rollups import MONEY_SUM, ORDER_ID, SESSION_ID, distinct_by, keep_period, visits, visits_with_orders
-from vitrine.operators.sequence import id_bucket, with_neighbor
+from vitrine.operators.sequence import day_bucket, id_bucket, with_neighbor
 from vitrine.tables import ShopTables
 
 USER_ID = "user_id"
 
+#: The end of the time in which users are watched for a return.
+WATCHED_UNTIL = datetime(2015, 1, 1)
+
 
 def _next_visits(shop: ShopTables, period: Period | None, carry: list[str], extra: list = ()) -> DataFrame:
     v = visits(shop.sessions, period, [USER_ID, "is_repeat_session", "created_at", *extra])
@@ -105,6 +110,47 @@ SELECT CAST(gap AS INTEGER) AS gap_days, count(*) AS pairs FROM pairs GROUP BY 1
 """
 
 
+def return_visit_curve(shop: ShopTables, as_of: datetime = WATCHED_UNTIL) -> DataFrame:
+    """What share of new users has come back after how many days, counting fairly those who may still do so.
+
+    Columns: gap_days, returned (users who came back after just so many days), at_risk (users who came back then or
+    later, or were watched that long without coming back), share_returned.
+
+    A user starts with their first visit flagged as such and returns with the next visit, in order of time. Users who
+    have not returned by ``as_of`` leave the count after the days they were watched, instead of counting as lost. So
+    the share is one minus the product, over all gaps so far, of the share of users at risk who stayed away.
+    """
+    known = visits(shop.sessions, Period(exclude_years=(), end=as_of), [USER_ID, "is_repeat_session", "created_at"])
+    ordered = with_neighbor(known, USER_ID, ["created_at", SESSION_ID], [], day_bucket("created_at"))
+    start = F.struct("created_at", SESSION_ID, "next_created_at")
+    users = ordered.where("is_repeat_session = 0").groupBy(USER_ID).agg(F.min(start).alias("start"))
+    began, back = F.to_date("start.created_at"), F.to_date("start.next_created_at")
+    last_day = F.date_sub(F.lit(as_of.date()), 1)
+    days = F.datediff(F.coalesce(back, last_day), began).alias("gap_days")
+    per_day = users.groupBy(days).agg(F.count("start.next_created_at").alias("returned"), F.count(F.lit(1)).alias("leaving"))
+    # One row per number of days, so these windows stay small however many users there are.
+    at_risk = F.sum("leaving").over(Window.orderBy(F.desc("gap_days")))
+    curve = per_day.withColumn("at_risk", at_risk).where("returned > 0")
+    away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("gap_days"))
+    return curve.select("gap_days", "returned", "at_risk", (1 - away).alias("share_returned"))
+
+
+RETURN_VISIT_CURVE_SQL = """
+WITH v AS (SELECT DISTINCT website_session_id AS id, user_id, is_repeat_session, created_at FROM website_sessions
+           WHERE created_at < TIMESTAMP '2015-01-01'),
+     n AS (SELECT *, lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, id) AS nxt FROM v),
+     u AS (SELECT user_id, arg_min({'s': created_at, 'n': nxt}, (created_at, id)) AS r
+           FROM n WHERE is_repeat_session = 0 GROUP BY 1),
+     g AS (SELECT r.n IS NOT NULL AS back,
+                  date_diff('day', r.s::DATE, coalesce(r.n::DATE, DATE '2014-12-31')) AS days FROM u),
+     c AS (SELECT days, count(*) AS returned, (SELECT count(*) FROM g h WHERE h.days >= g.days) AS at_risk
+           FROM g WHERE back GROUP BY 1)
+SELECT days::INTEGER AS gap_days, returned, at_risk,
+       1 - product(1 - returned / at_risk) OVER (ORDER BY days) AS share_returned
+FROM c
+"""
+
+
 def second_visit_channel(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Channel group of users' first visits against the channel group of their next visit.
 

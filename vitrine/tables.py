@@ -1,4 +1,4 @@
-"""The six shop tables: names, declared schemas and a lazy reader.
+"""The shop tables: names, declared schemas and a lazy reader.
 
 Every analysis takes a :class:`ShopTables`, so the same code runs on parquet folders, on tables a
 loader has just cleaned, or on small frames built in a test.
@@ -17,8 +17,9 @@ ORDERS = "shop_orders"
 ITEMS = "order_items"
 REFUNDS = "order_item_refunds"
 PRODUCTS = "products"
+AD_SPEND = "ad_spend"
 
-TABLE_NAMES = (SESSIONS, PAGEVIEWS, ORDERS, ITEMS, REFUNDS, PRODUCTS)
+TABLE_NAMES = (SESSIONS, PAGEVIEWS, ORDERS, ITEMS, REFUNDS, PRODUCTS, AD_SPEND)
 
 _MONEY = T.DecimalType(12, 2)
 _TS = T.TimestampNTZType()
@@ -84,6 +85,18 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("product_name", T.StringType()),
         ]
     ),
+    AD_SPEND: T.StructType(
+        [
+            T.StructField("ad_spend_id", T.LongType()),
+            T.StructField("created_at", _TS),
+            T.StructField("ad_group_id", T.LongType()),
+            T.StructField("utm_source", T.StringType()),
+            T.StructField("utm_campaign", T.StringType()),
+            T.StructField("device_type", T.StringType()),
+            T.StructField("clicks", T.IntegerType()),
+            T.StructField("spend_usd", _MONEY),
+        ]
+    ),
 }
 
 # The column that identifies a row of each table; rows equal in it are copies of one record.
@@ -94,6 +107,7 @@ KEYS = {
     ITEMS: "order_item_id",
     REFUNDS: "order_item_refund_id",
     PRODUCTS: "product_id",
+    AD_SPEND: "ad_spend_id",
 }
 
 
@@ -163,3 +177,7 @@ class ShopTables:
     @property
     def products(self) -> DataFrame:
         return self.table(PRODUCTS)
+
+    @property
+    def ad_spend(self) -> DataFrame:
+        return self.table(AD_SPEND)
