@@ -31,6 +31,8 @@ TREES, DEPTH, RECALL = 16, 12, 0.99
 # which it leads nodes itself. If two nodes are THRESHOLD alike, and one is like its leader, then by the triangle
 # inequality the other is at least 0.8 + 0.75 - 1 = 0.55 like that leader; the rest allows for the estimate's error.
 JOINS_FROM, LEADS_BELOW = 0.4, 0.75
+# The same between the leaders of two nodes that are THRESHOLD alike: 0.8 + 2 * 0.75 - 2 = 0.3, less the error.
+LEADERS_JOIN_FROM = 0.15
 
 # Nodes of one shared prefix that a task gathers at first, and nodes of a block whose pairs are compared.
 PREFIX_PIECE, BLOCK = 20_000, 1000
@@ -169,9 +171,11 @@ def dealt_leaders(leaders: DataFrame) -> DataFrame:
     return dealt.withColumn("piece", piece).select("prefix", "piece", "node", "signature")
 
 
-def grouped_by_prefix(nodes: DataFrame, joins_from: float, leads_below: float) -> DataFrame:
+def grouped_by_prefix(nodes: DataFrame, joins_from: float, leads_below: float, leaders_join_from: float) -> DataFrame:
     """``node`` and ``root`` (its group) of all nodes that may be similar to another, from rows of ``node``,
-    ``signature`` and ``prefixes``. Two nodes are compared if they share a prefix."""
+    ``signature`` and ``prefixes``. Two nodes are compared if they share a prefix.
+
+    Where a prefix is gathered in several pieces, leaders of different pieces join from ``leaders_join_from`` on."""
     placed = nodes.select("node", F.explode("prefixes").alias("prefix"))
     shared = placed.groupBy("prefix").count().where("count > 1")
     pieces = F.ceil(F.col("count") / PREFIX_PIECE)
@@ -183,18 +187,19 @@ def grouped_by_prefix(nodes: DataFrame, joins_from: float, leads_below: float) -
     )
     schema = "node long, root long, prefix long, signature binary"
 
-    def around_leaders(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return in_batches(gather_around_leaders(batches, joins_from, leads_below))
-
-    def gather(found: DataFrame) -> DataFrame:
+    def gather(found: DataFrame, joins_from: float) -> DataFrame:
         sorted_rows = found.repartition("prefix", "piece").sortWithinPartitions("prefix", "piece", "node")
+
+        def around_leaders(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return in_batches(gather_around_leaders(batches, joins_from, leads_below))
+
         return sorted_rows.select("prefix", "piece", "node", "signature").mapInPandas(around_leaders, schema)
 
-    first = written(gather(rows))
+    first = written(gather(rows, joins_from))
     # Where a prefix was gathered in pieces, their leaders are gathered once more, across the pieces.
     split = shared.where(F.col("count") > PREFIX_PIECE).select("prefix")
     leaders = dealt_leaders(first.where("signature is not null").join(split, "prefix"))
-    return connected(first.select("node", "root").unionByName(gather(leaders).select("node", "root")))
+    return connected(first.select("node", "root").unionByName(gather(leaders, leaders_join_from).select("node", "root")))
 
 
 def compare_block(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -257,7 +262,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
             F.any_value("signature").alias("signature"), F.any_value("prefixes").alias("prefixes"),
         )
     )
-    groups = grouped_by_prefix(nodes, JOINS_FROM, LEADS_BELOW)
+    groups = grouped_by_prefix(nodes, JOINS_FROM, LEADS_BELOW, LEADERS_JOIN_FROM)
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     members = (
         groups.join(sizes, "root")
