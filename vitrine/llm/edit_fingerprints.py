@@ -80,13 +80,17 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     lengths = np.array([len(c) for c in coded], np.int64)
     order = np.argsort(-lengths, kind="stable")
     starts = np.concatenate(([0], np.cumsum(lengths)))
-    letters = np.concatenate([*coded, np.zeros(4, np.uint32)])
+    # Three empty characters after each text, so that what is seen at its end does not depend on the next text.
+    gap = np.zeros(3, np.uint32)
+    spaced = np.concatenate([part for code in coded for part in (code, gap)] or [gap])
+    own = np.arange(starts[-1]) + 3 * np.repeat(np.arange(len(texts)), lengths)
+    letters = spaced[own]
     low = ((letters ^ (letters >> np.uint32(8))) & np.uint32(255)).astype(np.int32)
     # What a sample shows: a character and the three after it, hashed to a byte.
-    runs = letters.astype(np.uint64)
+    runs = spaced.astype(np.uint64)
     factor = np.uint64(0x100000001B3)
     runs = ((runs[:-3] * factor + runs[1:-2]) * factor + runs[2:-1]) * factor + runs[3:]
-    shows = (mix(runs) >> np.uint64(56)).astype(np.uint8)
+    shows = (mix(runs) >> np.uint64(56)).astype(np.uint8)[own]
     found = np.zeros((len(texts), WALKS * SAMPLES), np.uint8)
     # All texts walk side by side, the longest first, so those still walking are always at the front. Letters are
     # laid out by their place in the text, so that each step reads and writes one stretch of memory.
@@ -230,7 +234,7 @@ def near_copy_classes(marked: DataFrame) -> DataFrame:
             F.unhex("fingerprint").alias("signature"), F.array(*bands).alias("prefixes"),
         )
     )
-    groups = grouped_by_prefix(nodes, joins_from=NEAR, leads_below=NEAR)
+    groups = grouped_by_prefix(nodes, joins_from=NEAR, leads_below=NEAR, leaders_join_from=NEAR)
     found = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
     of_node = found.select("node", "root").join(classes, "root").select("node", "class_id")
