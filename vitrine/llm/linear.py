@@ -14,6 +14,8 @@ from vitrine.llm.words import Words, in_chunks, mix, split_words, windows
 
 #: N-grams are hashed to this many bits.
 HASH_BITS = 18
+#: Characters in a run.
+RUN = 4
 #: Steps of the fit, its rate, and the pull of the weights towards zero.
 STEPS, RATE, SHRINK = 60, 0.5, 1e-5
 #: Scales shares of n-grams to a range in which the fit moves well.
@@ -24,7 +26,7 @@ _BLOCK = 256
 
 
 def ngram_slots(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words, pairs of words and runs of four bytes: the text and the hash slot of each.
+    """For words, pairs of words and runs of four characters: the text and the hash slot of each.
 
     A word that follows itself counts as one pair, whatever the word is.
     """
@@ -35,10 +37,15 @@ def ngram_slots(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     if len(first):
         pairs = np.where(words.hashes[first] == words.hashes[first + 1], np.uint64(0), pairs)
     yield texts[first], (pairs >> shift).astype(np.int64)
-    data = words.data.astype(np.uint64)
-    runs = data[:-3] | data[1:-2] << np.uint64(8) | data[2:-1] << np.uint64(16) | data[3:] << np.uint64(24)
-    of_runs = np.repeat(np.arange(len(words.counts)), np.diff(words.text_starts))[: len(runs)]
-    yield of_runs, (mix(runs + np.uint64(1 << 40)) >> shift).astype(np.int64)
+    letters = np.frombuffer(words.data.tobytes().decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), np.uint32)
+    lengths = words.per_text((words.data & 0xC0) != 0x80)
+    # A run belongs to a text if it ends with the line feed after it or before.
+    room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(letters)) >= RUN
+    runs = np.zeros(max(len(letters) - RUN + 1, 0), np.uint64)
+    for i in range(RUN):
+        runs = runs * np.uint64(0x100000001B3) + letters[i : i + len(runs)]
+    room = room[: len(runs)]
+    yield np.repeat(np.arange(len(lengths)), lengths)[: len(runs)][room], (mix(runs[room]) >> shift).astype(np.int64)
 
 
 @dataclass
