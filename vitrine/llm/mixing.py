@@ -4,8 +4,8 @@ The documents of each source are shuffled and queue up; a document's virtual fin
 its source has sent with it, divided by the source's weight. Taking documents in the order of that time, until
 the total budget is spent, gives each source its share. A source that runs out starts again, up to a limit.
 
-The finish time at which the budget is spent follows from the sizes of the sources alone. Cutting the queue is
-therefore a filter, and no running total over all documents is needed.
+The finish time at which the budget is spent follows from the sizes of the sources alone. Cutting the sorted queue
+there is therefore a comparison with each document's own finish time, and no running total over all documents is needed.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from vitrine.llm.storage import written
 WEIGHTS = (1, 2, 3)
 #: How often a document may be taken.
 MOST_PASSES = 3
-#: Pieces into which each source's shuffled queue is cut, so that no task holds a whole source.
-QUEUE_PIECES = 4096
+#: Documents, on average, in a piece of a queue if one source held them all. Sources are cut into pieces, so that no
+#: task holds a whole one.
+PIECE_DOCUMENTS = 20_000
 
 
 def word_count(text: Column) -> Column:
@@ -29,11 +30,11 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """``source_size`` and ``target`` of each source, from rows of ``source`` and ``size``.
+    """``source_size``, ``target`` and ``level`` of each source, from rows of ``source`` and ``size``.
 
     The targets share the total size by weight. None exceeds :data:`MOST_PASSES` times its source: all others
     share what such a source can't fill. That is one water level, at which each source gets its weight times
-    the level or, if less, all that it may give.
+    the level or, if less, all that it may give. The level is the virtual finish time at which the budget ends.
     """
     everything = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
@@ -52,7 +53,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         .withColumn("within", F.when(F.col("level") <= F.col("limit"), F.col("limit")))
         .withColumn("level", F.min_by("level", "within").over(everything))
         .withColumn("target", F.least(most, F.col("weight") * F.col("level")).cast("double"))
-        .select("source", "source_size", "weight", "target")
+        .select("source", "source_size", "weight", "target", "level")
     )
 
 
@@ -63,15 +64,16 @@ def queue_documents(rows: DataFrame, seed: int = 0) -> DataFrame:
 
     The document at which the budget ends is taken in part, so the tokens taken from each source equal its
     target to one token. A missing source is a source of its own, and repeated rows queue up as often as they
-    occur. The order depends on ``seed``, ``doc_id`` and ``size`` alone, so reruns agree.
+    occur. The order depends on ``seed``, ``doc_id``, ``size`` and the number of rows alone, so reruns agree.
     """
+    queue_pieces = rows.count() // PIECE_DOCUMENTS + 1
     keyed = rows.select(
         F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"),
         "source",
         "size",
         F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size")).alias("place"),
     ).withColumns({
-        "piece": F.pmod(F.shiftright("place", 40), F.lit(QUEUE_PIECES)),
+        "piece": F.pmod(F.shiftright("place", 40), F.lit(queue_pieces)),
         "name": F.coalesce("source", F.lit("")),
         "unnamed": F.col("source").isNull(),
     })
@@ -81,15 +83,18 @@ def queue_documents(rows: DataFrame, seed: int = 0) -> DataFrame:
     pieces = (
         sizes.withColumn("ahead", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .join(source_targets(sizes).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .select(*keys, "ahead", "source_size", "weight", "target")
+        .select(*keys, "ahead", "source_size", "weight", "target", "level")
     )
     within = Window.partitionBy(*keys).orderBy("place", "row.doc_id", "size")
     start = F.col("ahead") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    # The source has sent this much before the document when it comes to it in its pass number n.
+    sent = lambda n: F.col("start") + n * F.col("source_size")
     passes = F.transform(
         F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)),
         lambda n: F.struct(
-            ((F.col("start") + F.col("size") + n * F.col("source_size")) / F.col("weight")).alias("finish"),
-            F.least("size", F.round("target").cast("long") - F.col("start") - n * F.col("source_size")).alias("taken"),
+            ((sent(n) + F.col("size")) / F.col("weight")).alias("finish"),
+            # All of a document that finishes before the budget ends, and of the next one what is still sent by then.
+            F.least("size", F.round((F.col("level") - sent(n) / F.col("weight")) * F.col("weight")).cast("long")).alias("taken"),
         ),
     )
     return (
