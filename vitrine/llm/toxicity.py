@@ -1,12 +1,14 @@
 """Score texts for toxicity with boosted trees over a few dense features.
 
-The features are rates: insults, insults near a second-person word, disguised insults, capitals and punctuation.
-Isotonic regression on held-back training rows turns the trees' output into a chance.
+The features are rates: insults, insults near a second-person word, disguised insults, capitals, punctuation, and words
+of a lexicon that each run learns from the labelled documents, so that it covers their languages. Isotonic regression on
+held-back training rows turns the trees' output into a chance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,8 +16,9 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from vitrine.llm.storage import written
 from vitrine.llm.words import Words, in_chunks, split_words
@@ -47,13 +50,24 @@ TOXIC_FROM = 0.3
 #: Labelled documents that train the trees and the calibration at most.
 TRAINING_ROWS = 20_000
 
-FEATURES = ["insult_rate", "insults", "near_you_rate", "disguised_rate", "capital_rate", "mark_rate", "log_words"]
+#: A word is learnt if this many toxic documents of the sample hold it, and if the logarithm of how much more often
+#: toxic documents hold it than others is as high as this. The commonest are kept up to a number.
+LEARNT_FROM, LEARNT_ODDS, MOST_LEARNT = 3, 2.0, 50_000
+#: The sample is cut into so many parts. The trees see each part through a lexicon learnt from the others, so that they
+#: trust it no more than it deserves on new texts.
+FOLDS = 5
+
+FEATURES = [
+    "insult_rate", "insults", "near_you_rate", "disguised_rate", "capital_rate", "mark_rate", "log_words",
+    "learnt_rate", "learnt_words", "learnt_odds",
+]
 
 _LETTERS = bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256))
 # Letters in lower case; everything else parts words.
 _PLAIN = bytes(ord(chr(b).lower()) if b < 128 and b in _LETTERS else b if b in _LETTERS else 32 for b in range(256))
 # The same, with disguises read as letters.
 _DISGUISED = bytes(ord(DISGUISES[chr(b)]) if chr(b) in DISGUISES else p for b, p in enumerate(_PLAIN))
+_IS_DISGUISE = np.isin(np.arange(256), [ord(c) for c in DISGUISES])
 
 
 def _hashes(words: Iterable[str]) -> np.ndarray:
@@ -61,11 +75,64 @@ def _hashes(words: Iterable[str]) -> np.ndarray:
 
 
 def _are_in(words: Words, known: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.zeros(len(words.hashes), bool)
     at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
     return known[at] == words.hashes
 
 
-def text_features(texts: list[str]) -> pd.DataFrame:
+@dataclass
+class Lexicon:
+    """Hashes of words in rising order, and how much likelier each is in toxic documents, as a logarithm."""
+
+    words: np.ndarray
+    odds: np.ndarray
+
+
+NOTHING_LEARNT = Lexicon(np.zeros(0, np.uint64), np.zeros(0))
+
+
+def learn_lexicons(sample: DataFrame) -> list[Lexicon]:
+    """A lexicon for each part of ``sample`` (``text``, ``label``, ``fold``), learnt from the others, and one learnt from
+    all parts. Only counts of words that several toxic documents hold reach the driver."""
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            done = 0
+            for texts in in_chunks(batch["text"]):
+                words = split_words(texts, _PLAIN)
+                # Each document counts once for a word.
+                held = np.unique(np.stack((words.text_of_words().astype(np.uint64), words.hashes)), axis=1)
+                rows = batch.iloc[done : done + len(texts)]
+                of = held[0].astype(np.int64)
+                found = pd.DataFrame({
+                    "word": held[1].view(np.int64), "fold": rows["fold"].to_numpy()[of], "toxic": rows["label"].to_numpy()[of],
+                })
+                done += len(texts)
+                yield found.groupby(["word", "fold"], as_index=False).agg(toxic=("toxic", "sum"), all=("toxic", "size"))
+
+    counts = sample.mapInPandas(count, "word long, fold int, toxic double, all double").groupBy("word")
+    by_fold = [F.sum(F.when(F.col("fold") == i, F.col(c)).otherwise(0)) for c in ("toxic", "all") for i in range(FOLDS)]
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.array(*by_fold).alias("folds")).where(F.col("toxic") >= LEARNT_FROM)
+    rows = counts.orderBy(F.desc("toxic"), "word").limit(MOST_LEARNT).toPandas()
+    sizes = sample.groupBy("fold").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).toPandas().set_index("fold")
+    sizes = sizes.reindex(range(FOLDS), fill_value=0).to_numpy(float)
+    if not len(rows):
+        return [NOTHING_LEARNT] * (FOLDS + 1)
+    held = np.stack(rows["folds"]).reshape(len(rows), 2, FOLDS)
+    found = []
+    for left_out in range(FOLDS + 1):
+        used = np.arange(FOLDS) != left_out
+        (toxic, every), (all_toxic, all_documents) = held[:, :, used].sum(2).T, sizes[used].sum(0)
+        odds = np.log((toxic + 0.5) / (all_toxic + 1)) - np.log((every - toxic + 0.5) / (all_documents - all_toxic + 1))
+        words = rows["word"].to_numpy(np.int64).view(np.uint64)
+        learnt = np.flatnonzero((toxic >= LEARNT_FROM) & (odds >= LEARNT_ODDS))
+        learnt = learnt[np.argsort(words[learnt])]
+        found.append(Lexicon(words[learnt], odds[learnt]))
+    return found
+
+
+def text_features(texts: list[str], lexicon: Lexicon = NOTHING_LEARNT) -> pd.DataFrame:
     """The features of each text."""
     words = split_words(texts, _PLAIN)
     insults = _are_in(words, _hashes(INSULTS))
@@ -79,35 +146,49 @@ def text_features(texts: list[str]) -> pd.DataFrame:
     near_you = np.zeros(len(insults), bool)
     near_you[positions[insults][near]] = True
     disguised = split_words(texts, _DISGUISED)
-    hidden = disguised.per_text(_are_in(disguised, _hashes(INSULTS))) - words.per_text(insults)
     raw = np.frombuffer(b"".join(t.encode("utf-8", "surrogatepass") + b"\n" for t in texts), np.uint8)
+    signs = np.concatenate(([0], np.cumsum(_IS_DISGUISE[raw])))
+    hidden = _are_in(disguised, _hashes(INSULTS)) & (signs[disguised.ends] > signs[disguised.starts])
+    learnt = _are_in(words, lexicon.words)
+    # How often a document repeats a learnt word says little, so each counts once for the odds.
+    pairs = np.unique(np.stack((of[learnt].astype(np.uint64), words.hashes[learnt])), axis=1)
+    of_pairs = pairs[0].astype(np.int64)
+    odds = lexicon.odds[np.searchsorted(lexicon.words, pairs[1])]
     total = np.maximum(words.counts, 1)
     count = words.per_text(insults)
     return pd.DataFrame({
         "insult_rate": count / total,
         "insults": count.astype(float),
         "near_you_rate": words.per_text(near_you) / total,
-        "disguised_rate": np.maximum(hidden, 0) / total,
+        "disguised_rate": disguised.per_text(hidden) / total,
         "capital_rate": words.per_text((raw >= 65) & (raw <= 90)) / np.diff(words.text_starts),
         "mark_rate": words.per_text((raw == 33) | (raw == 63)) / total,
         "log_words": np.log1p(words.counts),
+        "learnt_rate": words.per_text(learnt) / total,
+        "learnt_words": np.bincount(of_pairs, minlength=len(texts)).astype(float),
+        "learnt_odds": np.bincount(of_pairs, odds, len(texts)),
     })
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the features of each document."""
+def with_features(docs: DataFrame, lexicons: list[Lexicon], fold: Column) -> DataFrame:
+    """The other columns of ``docs`` and the features of each ``text``, seen through the lexicon number ``fold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(lexicons)
+    kept = [field for field in docs.schema if field.name != "text"]
+    names = [field.name for field in kept]
 
     def features(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            doc_ids, done = batch["doc_id"].astype("Int64"), 0
-            for texts in in_chunks(batch["text"]):
-                found = text_features(texts)
-                found.insert(0, "doc_id", doc_ids.iloc[done : done + len(texts)].array)
-                done += len(texts)
-                yield found
+            for number, rows in batch.groupby("_lexicon"):
+                done = 0
+                for texts in in_chunks(rows["text"]):
+                    found = text_features(texts, shared.value[number])
+                    others = rows[names].iloc[done : done + len(texts)].reset_index(drop=True)
+                    done += len(texts)
+                    yield pd.concat([others, found], axis=1)
 
-    schema = ", ".join(["doc_id long", *(f"{name} double" for name in FEATURES)])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(features, schema)
+    schema = StructType([*kept, *(StructField(name, DoubleType()) for name in FEATURES)])
+    found = docs.withColumn("_lexicon", fold).mapInPandas(features, schema)
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -117,22 +198,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic and other documents, every score is its share of toxic ones, or 0. A missing or empty text is scored
     by its features like any other; repeated rows get equal scores.
     """
-    featured = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(written(with_features(docs)))
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
+    # As a string, because a missing id would turn a column of numbers into floating point numbers.
+    docs = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.col("text").cast("string"))
+    known = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").cast("string").alias("doc_id"))
+    known = known.agg(F.max("toxic").cast("double").alias("label"))
     picked = known.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    # A bounded number of ids, so they fit on each executor.
-    sample = written(featured.join(F.broadcast(picked), "doc_id").select("doc_id", *FEATURES, "label"))
-    sample = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample).coalesce(4)
+    # A bounded number of ids, so they fit on each executor. One text of each, however often its id occurs.
+    sample = docs.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
+    sample = written(sample.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(FOLDS)).cast("int")))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0):
-        scored = featured.withColumn("score", F.lit(share))
+        scored = docs.select(doc_id, F.lit(share).alias("score"))
     else:
+        lexicons = learn_lexicons(sample)
+        seen = written(with_features(sample, lexicons, F.col("fold")).select("doc_id", "label", "features")).coalesce(4)
         held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
-        trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=1).fit(sample.where(~held))
+        trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=1).fit(seen.where(~held))
         raw = vector_to_array("probability")[1]
-        held_rows = trees.transform(sample.where(held)).select("label", raw.alias("raw"))
+        held_rows = trees.transform(seen.where(held)).select("label", raw.alias("raw"))
         steps = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(held_rows)
-        scored = steps.transform(trees.transform(featured).select("doc_id", raw.alias("raw")))
+        featured = with_features(docs, lexicons, F.lit(FOLDS))
+        scored = steps.transform(trees.transform(featured).select(doc_id, raw.alias("raw")))
     score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("score")))
     return scored.select("doc_id", score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
 
