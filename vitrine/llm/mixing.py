@@ -21,7 +21,7 @@ WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
 #: Documents, on average, in a piece of a queue if one source held them all. Sources are cut into pieces, so that no
 #: task holds a whole one.
-PIECE_DOCUMENTS = 20_000
+PIECE_DOCUMENTS = 2_000
 
 
 def word_count(text: Column) -> Column:
