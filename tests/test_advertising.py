@@ -8,8 +8,8 @@ from decimal import Decimal
 import pytest
 
 from compare import shop_of
-from vitrine.plans import advertising, experiments
-from vitrine.tables import AD_SPEND, ORDERS, PAGEVIEWS, SESSIONS
+from vitrine.plans import advertising, commerce, experiments, traffic
+from vitrine.tables import AD_SPEND, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS
 
 MAY = dt.datetime(2014, 5, 1)
 
@@ -47,6 +47,41 @@ def test_spend_and_visits_match_without_texts_too(spark):
     }
 
 
+def test_months_count_what_was_booked_in_them(spark):
+    june = MAY + dt.timedelta(days=31)
+    shop = shop_of(
+        spark,
+        **{
+            ORDERS: [order(1, 1, 1, "30.00"), order(1, 1, 1, "30.00"), order(2, 4, 4, "99.00", dt.datetime(2015, 1, 1))],
+            REFUNDS: [(1, june, 1, 1, Decimal("10.00"))],
+            AD_SPEND: [(1, MAY, 7, "gsearch", "brand", "mobile", 1, Decimal("4.00"))],
+        },
+    )
+    money = lambda *amounts: tuple(map(Decimal, amounts))
+    assert [tuple(r) for r in commerce.monthly_contribution_statement(shop).collect()] == [
+        (MAY.date(), *money("30.00", "1.00", "0.00", "4.00", "25.00"), pytest.approx(25 / 30)),
+        (june.date(), *money("0.00", "0.00", "10.00", "0.00", "-10.00"), None),
+    ]
+
+
+def test_weeks_are_counted_from_the_change(spark):
+    at = lambda day: dt.datetime(2014, 4, day, 23)
+    shop = shop_of(
+        spark,
+        **{
+            SESSIONS: [visit(1, 1, "gsearch", "nonbrand", at(14)), visit(2, 2, "GSearch", "nonbrand", at(15)), visit(3, 3, "gsearch", "nonbrand", at(21)),
+                       visit(4, 4, "gsearch", "nonbrand", at(22), "mobile"), visit(5, 5, "bsearch", "nonbrand", at(15))],
+            ORDERS: [order(1, 2, 2, "1.00")],
+        },
+    )
+    found = traffic.bid_change_weekly_trend(shop).collect()
+    assert len(found) == 32 and {tuple(r) for r in found if r.sessions} == {
+        (-1, dt.date(2014, 4, 8), "desktop", 1, 0, 0.0),
+        (0, dt.date(2014, 4, 15), "desktop", 2, 1, 50.0),
+        (1, dt.date(2014, 4, 22), "mobile", 1, 0, 0.0),
+    }
+
+
 def test_carts_without_a_later_order(spark):
     hour = lambda h: MAY + dt.timedelta(hours=h)
     bear, fuzzy = "/the-forever-love-bear", "/the-original-mr-fuzzy"

@@ -109,6 +109,8 @@ revenue_by_channel_quarter = _on_tables(commerce.revenue_by_channel_quarter)
 refund_lag_days = _on_tables(commerce.refund_lag_days)
 order_basket_size_by_channel = _on_tables(commerce.order_basket_size_by_channel)
 product_launch_months = _on_tables(commerce.product_launch_months)
+launch_cross_sell_matrix = _on_tables(commerce.launch_cross_sell_matrix)
+monthly_contribution_statement = _on_tables(commerce.monthly_contribution_statement)
 
 # Repeat visitors and lifetime value
 user_next_visit = _on_tables(loyalty.user_next_visit)
@@ -126,6 +128,7 @@ user_visit_summary = _on_tables(loyalty.user_visit_summary)
 monthly_return_cohorts = _on_tables(loyalty.monthly_return_cohorts)
 
 # Paid traffic
+bid_change_weekly_trend = _on_tables(traffic.bid_change_weekly_trend)
 return_on_ad_spend = _on_tables(advertising.return_on_ad_spend)
 order_channel_attribution = _on_tables(advertising.order_channel_attribution)
 

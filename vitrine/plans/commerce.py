@@ -559,3 +559,80 @@ SELECT a.product_id, a.product_name, CAST(a.months_from_launch AS INTEGER) AS mo
 FROM a JOIN m ON m.month = a.month
 LEFT JOIN mp ON mp.month = a.month AND mp.product_id = a.product_id
 """
+
+
+def monthly_contribution_statement(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """What each month earned after cost of goods, refunds and ad spend.
+
+    Columns: month_start, revenue_usd, cogs_usd, refunds_usd, ad_spend_usd, contribution_usd, contribution_rate (of the
+    revenue; null without revenue). Every amount belongs to the month it was booked in, so a refund counts when it was
+    paid. A month has a row if any of the tables does.
+    """
+    amounts = {"price_usd": "revenue_usd", "cogs_usd": "cogs_usd", "refund_amount_usd": "refunds_usd", "spend_usd": "ad_spend_usd"}
+
+    def booked(table: DataFrame, key: str, *columns: str) -> DataFrame:
+        rows = distinct_by(keep_period(table, period), key, ["created_at", *columns])
+        month = month_start("created_at").alias("month_start")
+        return rows.groupBy(month).agg(*[F.sum(c if c in columns else F.lit(0)).cast(MONEY_SUM).alias(name) for c, name in amounts.items()])
+
+    # Each table adds up by itself first, so what meets here is one row per month.
+    months = (
+        booked(shop.orders, "order_id", "price_usd", "cogs_usd")
+        .unionByName(booked(shop.refunds, "order_item_refund_id", "refund_amount_usd"))
+        .unionByName(booked(shop.ad_spend, "ad_spend_id", "spend_usd"))
+        .groupBy("month_start")
+        .agg(*[F.sum(name).cast(MONEY_SUM).alias(name) for name in amounts.values()])
+    )
+    left = F.col("revenue_usd") - F.col("cogs_usd") - F.col("refunds_usd") - F.col("ad_spend_usd")
+    months = months.withColumn("contribution_usd", left.cast("decimal(25,2)"))
+    return months.withColumn("contribution_rate", ratio("contribution_usd", "revenue_usd")).orderBy("month_start")
+
+
+MONTHLY_CONTRIBUTION_STATEMENT_SQL = """
+WITH b AS (SELECT created_at, price_usd AS r, cogs_usd AS c, 0 AS f, 0 AS a
+           FROM (SELECT DISTINCT order_id, created_at, price_usd, cogs_usd FROM shop_orders)
+           UNION ALL SELECT created_at, 0, 0, refund_amount_usd, 0
+           FROM (SELECT DISTINCT order_item_refund_id, created_at, refund_amount_usd FROM order_item_refunds)
+           UNION ALL SELECT created_at, 0, 0, 0, spend_usd
+           FROM (SELECT DISTINCT ad_spend_id, created_at, spend_usd FROM ad_spend))
+SELECT date_trunc('month', created_at)::DATE AS month_start, sum(r)::DECIMAL(22, 2) AS revenue_usd,
+       sum(c)::DECIMAL(22, 2) AS cogs_usd, sum(f)::DECIMAL(22, 2) AS refunds_usd, sum(a)::DECIMAL(22, 2) AS ad_spend_usd,
+       sum(r - c - f - a)::DECIMAL(25, 2) AS contribution_usd,
+       sum(r - c - f - a)::DOUBLE / nullif(sum(r), 0)::DOUBLE AS contribution_rate
+FROM b WHERE year(created_at) <> 2015 GROUP BY 1
+"""
+
+
+def launch_cross_sell_matrix(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Per quarter since items were first cross-sold: how often orders of each primary product carry each other one.
+
+    Columns: yr, qtr, primary_product_id, cross_product_id, primary_orders, cross_orders, cross_sell_rate. Pairs that
+    were never sold have a row with 0. Without any cross-sold item there are no rows.
+    """
+    added = shop.items.where("is_primary_item = 0")
+    launch = added.agg(F.min("created_at").alias("launch"))  # one row
+    since = distinct_by(keep_period(shop.orders, period), "order_id", ["created_at", "primary_product_id"])
+    since = since.join(F.broadcast(launch), F.col("created_at") >= F.col("launch"))
+    quarter = [year_of("created_at").alias("yr"), quarter_of("created_at").alias("qtr")]
+    since = since.select("order_id", *quarter, "primary_product_id")
+    keys = ["yr", "qtr", "primary_product_id"]
+    bought = since.join(added.select("order_id", F.col("product_id").alias("cross_product_id")).distinct(), "order_id")
+    bought = bought.groupBy(*keys, "cross_product_id").agg(F.count("*").alias("_bought"))
+    # Quarters and products are few; only their totals meet every product.
+    others = shop.products.select(F.col("product_id").alias("cross_product_id")).distinct()
+    pairs = since.groupBy(*keys).agg(F.count("*").alias("primary_orders")).crossJoin(others)
+    found = pairs.where("cross_product_id != primary_product_id").join(bought, [*keys, "cross_product_id"], "left")
+    found = found.withColumn("cross_orders", F.coalesce("_bought", F.lit(0))).drop("_bought")
+    return found.withColumn("cross_sell_rate", ratio("cross_orders", "primary_orders"))
+
+
+LAUNCH_CROSS_SELL_MATRIX_SQL = """
+WITH l AS (SELECT min(created_at) AS launch FROM order_items WHERE is_primary_item = 0),
+     o AS (SELECT DISTINCT order_id, year(created_at)::INTEGER AS yr, quarter(created_at)::INTEGER AS qtr, primary_product_id
+           FROM shop_orders, l WHERE created_at >= launch AND year(created_at) <> 2015)
+SELECT yr, qtr, primary_product_id, p.product_id AS cross_product_id, count(*) AS primary_orders,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id AND i.is_primary_item = 0
+                                                                    AND i.product_id = p.product_id)) AS cross_orders,
+       cross_orders / primary_orders AS cross_sell_rate
+FROM o JOIN (SELECT DISTINCT product_id FROM products) p ON p.product_id <> o.primary_product_id GROUP BY 1, 2, 3, 4
+"""
