@@ -132,3 +132,48 @@ def test_limits_follow_users_not_visits(spark, visits_of_a_user):
 def test_no_limits_without_visits_on_both_pages(spark):
     found = experiments.landing_page_test_certainty(landing_test(spark, 1), page_b="/lander-5").collect()
     assert {tuple(r) for r in found} == {("bounce_rate", *[None] * 5), ("conv_rate", *[None] * 5)}
+
+
+def test_campaigns_earn_back_their_cost_over_months(spark):
+    spend = lambda i, source, campaign, usd, at: (i, at, 7, source, campaign, "desktop", 10, Decimal(usd))
+    july, august = dt.datetime(2014, 7, 31, 23), dt.datetime(2014, 8, 2)
+    shop = shop_of(
+        spark,
+        **{
+            SESSIONS: [visit(1, 1, "GSearch", "nonbrand", MAY + dt.timedelta(hours=1)), visit(1, 1, "GSearch", "nonbrand", MAY + dt.timedelta(hours=1)),
+                       visit(2, 1, "bsearch", "brand", july), visit(3, 2, at=MAY), visit(4, 2, "gsearch", "nonbrand", july)],
+            # The first order comes before the first visit; the last two belong to a user who came free and to September.
+            ORDERS: [order(1, 1, 1, "99.00", MAY), order(2, 1, 1, "7.00", MAY + dt.timedelta(hours=1)), order(3, 2, 1, "5.00", july),
+                     order(3, 2, 1, "5.00", july), order(4, 3, 2, "50.00", july), order(5, 1, 1, "70.00", dt.datetime(2014, 9, 1))],
+            AD_SPEND: [spend(1, "gsearch", "NonBrand", "10.00", MAY), spend(1, "gsearch", "NonBrand", "10.00", MAY), spend(2, "bsearch", None, "3.00", august)],
+        },
+    )
+    won = (dt.date(2014, 5, 1), "gsearch", "nonbrand")
+    cost = Decimal("10.00")
+    assert {tuple(r) for r in advertising.acquisition_payback(shop, until=dt.datetime(2014, 9, 1)).collect()} == {
+        (*won, 0, 1, cost, Decimal("6.00"), False),
+        (*won, 1, 1, cost, Decimal("6.00"), False),
+        (*won, 2, 1, cost, Decimal("10.00"), True),
+        (*won, 3, 1, cost, Decimal("10.00"), True),
+        (dt.date(2014, 8, 1), "bsearch", None, 0, 0, Decimal("3.00"), Decimal("0.00"), False),
+    }
+
+
+def test_budget_goes_to_the_best_segments_first(spark):
+    november = dt.datetime(2014, 11, 1)
+    spend = lambda i, source, campaign, usd, at=november: (i, at, 7, source, campaign, "desktop", 10, Decimal(usd))
+    shop = shop_of(
+        spark,
+        **{
+            SESSIONS: [visit(1, 1, "GSearch", "brand", november), visit(2, 2, "bsearch", None, november), visit(3, 3, "gsearch", "nonbrand", MAY)],
+            # Orders count whenever they were placed, but only those of visits of the quarter.
+            ORDERS: [order(1, 1, 1, "31.00", dt.datetime(2015, 2, 1)), order(2, 2, 2, "31.00", november), order(3, 3, 3, "900.00", november)],
+            AD_SPEND: [spend(1, "gsearch", "brand", "10.00"), spend(2, "bsearch", None, "30.00"), spend(3, "gsearch", "nonbrand", "10.00"),
+                       spend(3, "gsearch", "nonbrand", "10.00"), spend(4, "gsearch", "nonbrand", "500.00", MAY), spend(5, "free", "trial", "0.00")],
+        },
+    )
+    assert [tuple(r) for r in advertising.ad_budget_plan(shop).orderBy("planned_usd").collect()] == [
+        ("gsearch", "nonbrand", "desktop", Decimal("10.00"), Decimal("0.00"), 0.0, 5.0),
+        ("gsearch", "brand", "desktop", Decimal("10.00"), Decimal("30.00"), 3.0, 15.0),
+        ("bsearch", None, "desktop", Decimal("30.00"), Decimal("30.00"), 1.0, 30.0),
+    ]

@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_matches_sql, duck, shop_at
 
-MODULES = ["traffic", "content", "funnels", "seasonality", "commerce", "loyalty", "visits", "paths", "advertising", "experiments"]
+MODULES = ["traffic", "content", "funnels", "seasonality", "commerce", "loyalty", "visits", "paths", "advertising", "experiments", "diagnosis"]
 
 
 def _cases():

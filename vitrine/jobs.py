@@ -17,6 +17,8 @@ from vitrine.plans import (
     approx,
     commerce,
     content,
+    customer_value,
+    diagnosis,
     experiments,
     forecast,
     funnels,
@@ -63,6 +65,14 @@ direct_vs_organic = _on_tables(traffic.direct_vs_organic)
 free_vs_paid_by_year = _on_tables(traffic.free_vs_paid_by_year)
 session_channel_labels = _on_tables(traffic.session_channel_labels)
 
+# What to mend and where to spend
+orders_lost_by_page = _on_tables(diagnosis.orders_lost_by_page)
+page_exit_alerts = _on_tables(diagnosis.page_exit_alerts)
+conversion_change_drivers = _on_tables(diagnosis.conversion_change_drivers)
+acquisition_payback = _on_tables(advertising.acquisition_payback)
+ad_budget_plan = _on_tables(advertising.ad_budget_plan)
+customer_value_forecast = _on_tables(customer_value.customer_value_forecast)
+
 # Website content
 session_first_touch = _on_tables(content.session_first_touch)
 top_pages = _on_tables(content.top_pages)

@@ -1,11 +1,11 @@
-"""What paid traffic costs and earns: return on ad spend per segment, the channels that led to an order, and the users
-worth winning back with an ad."""
+"""What paid traffic costs and earns: return on ad spend per segment, the months until a campaign has paid for itself, the
+best split of the next budget, the channels that led to an order, and the users worth winning back with an ad."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import channels as ch
@@ -27,6 +27,12 @@ from vitrine.tables import ShopTables
 
 USER_ID = "user_id"
 
+#: Campaigns are followed up to this time; later visits, orders and costs are not known to the payback report.
+PAYBACK_UNTIL = datetime(2015, 1, 1)
+
+#: The quarter that the next ad budget is based on.
+BUDGET_BASIS = Period(exclude_years=(), start=datetime(2014, 10, 1), end=datetime(2015, 1, 1))
+
 #: Carts count as abandoned at this time; later hits and orders are not known to the audience job.
 AUDIENCE_AS_OF = datetime(2015, 1, 1)
 
@@ -189,3 +195,112 @@ SELECT user_id, sid AS website_session_id, ts AS last_cart_at,
 FROM c WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.user_id = c.user_id AND o.created_at >= c.ts
                                                        AND o.created_at < TIMESTAMP '2015-01-01')
 """
+
+
+def _months(date: Column | str) -> Column:
+    """Calendar months since year 0."""
+    return 12 * F.year(date) + F.month(date)
+
+
+def acquisition_payback(shop: ShopTables, until: datetime = PAYBACK_UNTIL) -> DataFrame:
+    """After how many months the users won by each paid campaign have earned back what it cost, as known at ``until``.
+
+    A user belongs to the month, source and campaign of their first visit, if that was a paid one. Columns: cohort_month,
+    utm_source, utm_campaign (lower case), months_since (0 for the month itself, up to the last one before ``until``),
+    users, spend_usd (the ad spend of that month), margin_usd (of the users' orders up to that month) and paid_back.
+    """
+    known = Period(exclude_years=(), end=until)
+    cohort = ["cohort_month", "utm_source", "utm_campaign"]
+    texts = [ch.source().alias("utm_source"), ch.campaign().alias("utm_campaign")]
+    first = keep_period(shop.sessions, known).where("is_repeat_session = 0").groupBy(USER_ID)
+    first = first.agg(F.min(F.struct("created_at", SESSION_ID, *texts)).alias("first")).select(USER_ID, "first.*")
+    won = first.where("utm_source is not null").withColumn("cohort_month", month_start("created_at"))
+
+    orders = distinct_by(keep_period(shop.orders, known), "order_id", [USER_ID, F.col("created_at").alias("ordered_at"), (F.col("price_usd") - F.col("cogs_usd")).alias("margin_usd")])
+    earned = orders.join(won, USER_ID).where("ordered_at >= created_at")
+    spent = distinct_by(keep_period(shop.ad_spend, known), "ad_spend_id", [month_start("created_at").alias("cohort_month"), *texts, "spend_usd"])
+    measures = {"users": "bigint", "spend_usd": MONEY_SUM, "margin_usd": MONEY_SUM}
+
+    def summed(df: DataFrame, measure: str, value: Column, months_since: Column = F.lit(0)) -> DataFrame:
+        sums = df.groupBy(*cohort, months_since.alias("_from")).agg(F.sum(value).alias(measure))
+        return sums.select(*cohort, "_from", *[(F.col(m) if m == measure else F.lit(0)).cast(kind).alias(m) for m, kind in measures.items()])
+
+    known_from = (
+        summed(won, "users", F.lit(1))
+        .unionByName(summed(spent, "spend_usd", F.col("spend_usd")))
+        .unionByName(summed(earned, "margin_usd", F.col("margin_usd"), _months("ordered_at") - _months("cohort_month")))
+    )
+    # What is known from one month on counts in every later month as well.
+    last = _months(F.date_sub(F.lit(until.date()), 1)) - _months("cohort_month")
+    monthly = known_from.withColumn("months_since", F.explode(F.sequence("_from", last))).groupBy(*cohort, "months_since")
+    return monthly.agg(*[F.sum(m).cast(kind).alias(m) for m, kind in measures.items()]).withColumn(
+        "paid_back", F.col("margin_usd") >= F.col("spend_usd")
+    )
+
+
+ACQUISITION_PAYBACK_SQL = """
+WITH f AS (SELECT user_id, created_at, lower(utm_source) AS s, coalesce(lower(utm_campaign), '') AS c
+           FROM website_sessions WHERE created_at < TIMESTAMP '2015-01-01' AND is_repeat_session = 0
+           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY created_at, website_session_id) = 1),
+     w AS (SELECT *, date_trunc('month', created_at)::DATE AS m FROM f WHERE s IS NOT NULL),
+     a AS (SELECT DISTINCT ad_spend_id, date_trunc('month', created_at)::DATE AS m, lower(utm_source) AS s,
+                  coalesce(lower(utm_campaign), '') AS c, spend_usd FROM ad_spend WHERE created_at < TIMESTAMP '2015-01-01'),
+     o AS (SELECT DISTINCT order_id, user_id, created_at AS t, price_usd - cogs_usd AS margin
+           FROM shop_orders WHERE created_at < TIMESTAMP '2015-01-01'),
+     e AS (SELECT m, s, c, date_diff('month', m, t) AS n, sum(margin) AS margin FROM o JOIN w USING (user_id)
+           WHERE t >= created_at GROUP BY ALL),
+     k AS (SELECT m, s, c, unnest(range(date_diff('month', m, DATE '2014-12-01') + 1)) AS n
+           FROM (SELECT m, s, c FROM w UNION SELECT m, s, c FROM a)),
+     r AS (SELECT k.*, coalesce((SELECT sum(margin) FROM e WHERE e.m = k.m AND e.s = k.s AND e.c = k.c AND e.n <= k.n), 0) AS margin,
+                  coalesce((SELECT sum(spend_usd) FROM a WHERE a.m = k.m AND a.s = k.s AND a.c = k.c), 0) AS spend,
+                  (SELECT count(*) FROM w WHERE w.m = k.m AND w.s = k.s AND w.c = k.c) AS users FROM k)
+SELECT m AS cohort_month, s AS utm_source, nullif(c, '') AS utm_campaign, n::INTEGER AS months_since, users,
+       spend::DECIMAL(22, 2) AS spend_usd, margin::DECIMAL(22, 2) AS margin_usd, margin >= spend AS paid_back
+FROM r
+"""
+
+
+def ad_budget_plan(shop: ShopTables, basis: Period = BUDGET_BASIS) -> DataFrame:
+    """The split of the next ad budget, as large as that of ``basis``, that earns most if returns stay as they were.
+
+    Columns: utm_source, utm_campaign, device_type (lower case), spend_usd, margin_usd (of the orders of the segment's
+    visits), return_rate and planned_usd. Each segment gets between half and one and a half times what it had. What is
+    left after all have their half goes to the segments with the best return first.
+    """
+    segment = ["utm_source", "utm_campaign", "device_type"]
+    texts = [F.lower(c).alias(c) for c in segment]
+    none = F.lit(0).cast(MONEY_SUM)
+    paid = visits(shop.sessions.where(F.col("utm_source").isNotNull()), basis, texts)
+    earned = visits_with_orders(paid, shop.orders).select(*segment, none.alias("spend_usd"), "margin_usd")
+    spent = distinct_by(keep_period(shop.ad_spend, basis), "ad_spend_id", [*texts, "spend_usd"])
+    spent = spent.select(*segment, F.col("spend_usd").cast(MONEY_SUM), none.alias("margin_usd"))
+    sums = [F.sum(c).cast(MONEY_SUM).alias(c) for c in ("spend_usd", "margin_usd")]
+    # Grouping each table by itself first leaves a row for each segment; only those meet in the windows below.
+    both = earned.groupBy(*segment).agg(*sums).unionByName(spent.groupBy(*segment).agg(*sums))
+    segments = both.groupBy(*segment).agg(*sums).where("spend_usd > 0").withColumn("return_rate", ratio("margin_usd", "spend_usd"))
+
+    best_first = Window.orderBy(F.desc("return_rate"), *segment)
+    served = F.coalesce(F.sum("spend_usd").over(best_first.rowsBetween(Window.unboundedPreceding, -1)), none)
+    # In halves of a cent, so that the amounts stay exact: the budget less what better segments took beyond their half.
+    left = F.sum("spend_usd").over(Window.partitionBy()) - 2 * served
+    extra = F.greatest(F.lit(0), F.least(2 * F.col("spend_usd"), left))
+    return segments.select(*segment, "spend_usd", "margin_usd", "return_rate", ((F.col("spend_usd") + extra).cast("double") / 2).alias("planned_usd"))
+
+
+AD_BUDGET_PLAN_SQL = """
+WITH v AS (SELECT DISTINCT website_session_id, lower(utm_source) AS s, coalesce(lower(utm_campaign), '') AS c, lower(device_type) AS d
+           FROM website_sessions WHERE created_at >= TIMESTAMP '2014-10-01' AND created_at < TIMESTAMP '2015-01-01'),
+     o AS (SELECT DISTINCT order_id, website_session_id, price_usd - cogs_usd AS margin FROM shop_orders),
+     m AS (SELECT s, c, d, sum(margin) AS margin FROM v JOIN o USING (website_session_id) GROUP BY ALL),
+     a AS (SELECT DISTINCT ad_spend_id, lower(utm_source) AS s, coalesce(lower(utm_campaign), '') AS c, lower(device_type) AS d, spend_usd
+           FROM ad_spend WHERE created_at >= TIMESTAMP '2014-10-01' AND created_at < TIMESTAMP '2015-01-01'),
+     g AS (SELECT s, c, d, sum(spend_usd) AS spend FROM a GROUP BY ALL HAVING sum(spend_usd) > 0),
+     r AS (SELECT g.*, coalesce(margin, 0) AS margin, coalesce(margin, 0)::DOUBLE / spend::DOUBLE AS rate
+           FROM g LEFT JOIN m USING (s, c, d)),
+     p AS (SELECT *, sum(spend) OVER () / 2 - coalesce(sum(spend) OVER (ORDER BY rate DESC, s, c, d
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS remaining FROM r)
+SELECT s AS utm_source, nullif(c, '') AS utm_campaign, d AS device_type, spend::DECIMAL(22, 2) AS spend_usd,
+       margin::DECIMAL(22, 2) AS margin_usd, rate AS return_rate,
+       spend::DOUBLE / 2 + greatest(0, least(spend::DOUBLE, remaining)) AS planned_usd
+FROM p
+"""

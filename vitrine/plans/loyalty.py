@@ -166,7 +166,7 @@ def second_visit_channel(shop: ShopTables, period: Period = ANALYSIS_PERIOD) ->
     )
 
 
-_CHANNEL_GROUP_SQL = """CASE WHEN utm_source IS NULL AND http_referer IN ('https://www.gsearch.com', 'https://www.bsearch.com')
+CHANNEL_GROUP_SQL = """CASE WHEN utm_source IS NULL AND http_referer IN ('https://www.gsearch.com', 'https://www.bsearch.com')
                             THEN 'organic_search'
                        WHEN lower(utm_campaign) = 'nonbrand' THEN 'paid_nonbrand'
                        WHEN lower(utm_campaign) = 'brand' THEN 'paid_brand'
@@ -174,7 +174,7 @@ _CHANNEL_GROUP_SQL = """CASE WHEN utm_source IS NULL AND http_referer IN ('https
                        WHEN lower(utm_source) = 'socialbook' THEN 'paid_social' END"""
 
 SECOND_VISIT_CHANNEL_SQL = f"""
-WITH v AS (SELECT DISTINCT website_session_id, user_id, is_repeat_session, {_CHANNEL_GROUP_SQL} AS cg
+WITH v AS (SELECT DISTINCT website_session_id, user_id, is_repeat_session, {CHANNEL_GROUP_SQL} AS cg
            FROM website_sessions WHERE created_at IS NOT NULL AND year(created_at) <> 2015),
      n AS (SELECT *, lead(cg) OVER w AS next_cg, lead(website_session_id) OVER w AS next_id
            FROM v WINDOW w AS (PARTITION BY user_id ORDER BY website_session_id))
@@ -225,7 +225,7 @@ def channel_new_vs_repeat(shop: ShopTables, period: Period = ANALYSIS_PERIOD) ->
 
 
 CHANNEL_NEW_VS_REPEAT_SQL = f"""
-WITH v AS (SELECT DISTINCT website_session_id, is_repeat_session, {_CHANNEL_GROUP_SQL} AS channel_group
+WITH v AS (SELECT DISTINCT website_session_id, is_repeat_session, {CHANNEL_GROUP_SQL} AS channel_group
            FROM website_sessions WHERE created_at IS NOT NULL AND year(created_at) <> 2015)
 SELECT channel_group, count(*) FILTER (WHERE is_repeat_session = 0) AS new_sessions,
        count(*) FILTER (WHERE is_repeat_session = 1) AS repeat_sessions
@@ -280,7 +280,7 @@ def repeat_channel_conversion(shop: ShopTables, period: Period = ANALYSIS_PERIOD
 
 
 REPEAT_CHANNEL_CONVERSION_SQL = f"""
-WITH v AS (SELECT DISTINCT website_session_id, is_repeat_session, {_CHANNEL_GROUP_SQL} AS channel_group
+WITH v AS (SELECT DISTINCT website_session_id, is_repeat_session, {CHANNEL_GROUP_SQL} AS channel_group
            FROM website_sessions WHERE created_at IS NOT NULL AND year(created_at) <> 2015),
      o AS (SELECT DISTINCT order_id, website_session_id FROM shop_orders)
 SELECT v.channel_group, v.is_repeat_session, count(DISTINCT v.website_session_id) AS sessions,
