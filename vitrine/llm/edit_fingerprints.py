@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,8 @@ COMPARED = (
 
 # The walks' randomness repeats after this many moments.
 _PERIOD = 1024
+# Texts still walking from which on a step over all of them at once pays.
+_FEW_TEXTS = 12
 # Documents' characters in a task's piece when neighbours are lined up, and pieces at most.
 _PIECE_CHARACTERS, _MOST_PIECES = 4_000_000, 10_000
 
@@ -71,57 +75,122 @@ def _sampled_moments() -> list[np.ndarray]:
 
 
 _HOLD = _hold_times()
+_HOLD_BYTES = [bytes(hold) for hold in _HOLD.astype(np.uint8).reshape(WALKS, -1)]
 _MOMENTS = _sampled_moments()
 
 
-def fingerprints(texts: list[str]) -> np.ndarray:
-    """A row of bytes for each text; equal texts have equal rows, and an empty text has zeros."""
-    coded = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
+@dataclass
+class _Walked:
+    """The moments at which walks over several texts reach each character (``reached``, a row for each walk) and end
+    (``ends``). Characters at the same place lie side by side: those at place i from ``bounds[i]`` on, each at the
+    ``rank`` of its text."""
+
+    reached: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+    rank: np.ndarray
+
+    def places(self, text: np.ndarray, walk: np.ndarray, moment: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Where in each ``text`` its ``walk`` is at a ``moment``, up to the place ``last``."""
+        first, rank = np.zeros(len(text), np.int64), self.rank[text]
+        while (first < last).any():
+            middle = (first + last + 1) >> 1
+            there = self.reached[walk, self.bounds[middle] + rank] <= moment
+            first, last = np.where(there, middle, first), np.where(there, last, middle - 1)
+        return first
+
+
+def _walk(coded: list[np.ndarray], begin: np.ndarray) -> _Walked:
+    """Walk over all texts side by side, each from its moments in ``begin`` on.
+
+    The longest texts come first, so those still walking are always at the front. Letters are laid out by their
+    place in the text, so that each step reads and writes one stretch of memory."""
     lengths = np.array([len(c) for c in coded], np.int64)
     order = np.argsort(-lengths, kind="stable")
+    rank = np.empty(len(coded), np.int64)
+    rank[order] = np.arange(len(coded))
     starts = np.concatenate(([0], np.cumsum(lengths)))
-    # Three empty characters after each text, so that what is seen at its end does not depend on the next text.
-    gap = np.zeros(3, np.uint32)
-    spaced = np.concatenate([part for code in coded for part in (code, gap)] or [gap])
-    own = np.arange(starts[-1]) + 3 * np.repeat(np.arange(len(texts)), lengths)
-    letters = spaced[own]
-    low = ((letters ^ (letters >> np.uint32(8))) & np.uint32(255)).astype(np.int32)
-    # What a sample shows: a character and the three after it, hashed to a byte.
-    runs = spaced.astype(np.uint64)
-    factor = np.uint64(0x100000001B3)
-    runs = ((runs[:-3] * factor + runs[1:-2]) * factor + runs[2:-1]) * factor + runs[3:]
-    shows = (mix(runs) >> np.uint64(56)).astype(np.uint8)[own]
-    found = np.zeros((len(texts), WALKS * SAMPLES), np.uint8)
-    # All texts walk side by side, the longest first, so those still walking are always at the front. Letters are
-    # laid out by their place in the text, so that each step reads and writes one stretch of memory.
     active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
     bounds = np.concatenate(([0], np.cumsum(active)))
     place = np.repeat(np.arange(len(active), dtype=np.int32), active)
     letter = starts.astype(np.int32)[order][np.arange(len(place), dtype=np.int32) - bounds.astype(np.int32)[place]] + place
-    slots = low[letter] * _PERIOD
+    letters = np.concatenate([*coded, np.zeros(0, np.uint32)])[letter]
+    slots = ((letters ^ (letters >> np.uint32(8))) & np.uint32(255)).astype(np.int32) * _PERIOD
     offsets = (np.arange(WALKS, dtype=np.int32) * 256 * _PERIOD)[:, None]
-    now = np.zeros((WALKS, len(texts)), np.int32)
-    reached = np.zeros((WALKS, len(letter)), np.int32)
-    for count, begin, end in zip(active.tolist(), bounds.tolist(), bounds[1:].tolist()):
+    now = begin[:, order]
+    reached = np.empty((WALKS, len(letter)), np.int32)
+    together = int(np.searchsorted(-active, -_FEW_TEXTS, "left"))
+    for count, first, end in zip(active[:together].tolist(), bounds.tolist(), bounds[1:].tolist()):
         moment = now[:, :count]
-        reached[:, begin:end] = moment
+        reached[:, first:end] = moment
         at = moment & (_PERIOD - 1)
-        at += slots[begin:end]
+        at += slots[first:end]
         at += offsets
         moment += _HOLD.take(at)
-    ends = np.zeros(len(texts), np.int64)
-    line = np.zeros(len(letter), np.int64)
-    some = np.flatnonzero(lengths)
-    for walk in range(WALKS):
-        ends[order] = now[walk]
-        line[letter] = reached[walk]
-        # Moments of all texts in one rising line, so that one search finds the characters of a sample.
-        shift = np.concatenate(([0], np.cumsum(ends + 1)))
-        line += np.repeat(shift[:-1], lengths)
-        for sample in range(walk * SAMPLES, (walk + 1) * SAMPLES):
-            moments = _MOMENTS[sample]
-            moment = moments[np.searchsorted(moments, ends[some] - 1, "right") - 1]
-            found[some, sample] = shows[np.searchsorted(line, moment + shift[some], "right") - 1]
+    # What is left of the few longest texts is faster one character after the other.
+    for text in range(active[together] if together < len(active) else 0):
+        letter = bounds[together : lengths[order[text]]] + text
+        for walk in range(WALKS):
+            hold, start = _HOLD_BYTES[walk], int(now[walk, text])
+            steps = accumulate(slots[letter].tolist(), lambda at, slot: at + hold[slot + (at & (_PERIOD - 1))], initial=start)
+            moments = np.fromiter(steps, np.int32, len(letter) + 1)
+            reached[walk, letter], now[walk, text] = moments[:-1], moments[-1]
+    return _Walked(reached, now[:, rank], bounds, rank)
+
+
+def _samples(ends: np.ndarray) -> np.ndarray:
+    """The sampled moments of texts whose walks end at ``ends``, a row for each text."""
+    found = [m[np.searchsorted(m, ends[i // SAMPLES] - 1, "right") - 1] for i, m in enumerate(_MOMENTS)]
+    return np.stack(found, 1)
+
+
+def _shown(coded: list[np.ndarray], text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """What a sample shows: the character at a place and the three after it, hashed to a byte."""
+    # Three empty characters after each text, so that what is seen at its end does not depend on the next text.
+    gap = np.zeros(3, np.uint32)
+    spaced = np.concatenate([part for code in coded for part in (code, gap)] or [gap])
+    at = np.concatenate(([0], np.cumsum([len(c) + 3 for c in coded]))).astype(np.int64)[text] + place
+    run = spaced[at].astype(np.uint64)
+    for i in range(1, 4):
+        run = run * np.uint64(0x100000001B3) + spaced[at + i]
+    return (mix(run) >> np.uint64(56)).astype(np.uint8)
+
+
+def _same_start(one: np.ndarray, other: np.ndarray) -> int:
+    """How many characters two texts have in common before they first differ."""
+    both = min(len(one), len(other))
+    differ = one[:both] != other[:both]
+    return int(differ.argmax()) if differ.any() else both
+
+
+def fingerprints(texts: list[str], edited: Sequence[str] = ()) -> np.ndarray:
+    """A row of bytes for each text; equal texts have equal rows, and an empty text has zeros.
+
+    Rows for ``edited`` follow. Each of them is a version of the text at the same place in ``texts``, and walks over it
+    go on from where the two first differ."""
+    coded, changed = ([np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in ts] for ts in (texts, edited))
+    found = np.zeros((len(texts) + len(edited), WALKS * SAMPLES), np.uint8)
+    own = _walk(coded, np.zeros((WALKS, len(texts)), np.int32))
+    lengths = np.array([len(c) for c in coded], np.int64)
+    text, sample = np.nonzero(np.repeat(lengths[:, None] > 0, WALKS * SAMPLES, 1))
+    moment = _samples(own.ends)[text, sample]
+    found[text, sample] = _shown(coded, text, own.places(text, sample // SAMPLES, moment, lengths[text] - 1))
+    if not len(edited):
+        return found
+    same = np.array([_same_start(a, b) for a, b in zip(coded, changed)], np.int64)
+    begin = own.ends[:, : len(edited)].copy()
+    inside = np.flatnonzero(same < lengths[: len(edited)])
+    begin[:, inside] = own.reached[:, own.bounds[same[inside]] + own.rank[inside]]
+    rest = _walk([code[n:] for code, n in zip(changed, same)], begin)
+    lengths = np.array([len(c) for c in changed], np.int64)
+    text, sample = np.nonzero(np.repeat(lengths[:, None] > 0, WALKS * SAMPLES, 1))
+    walk, moment = sample // SAMPLES, _samples(rest.ends)[text, sample]
+    before = moment < begin[walk, text]
+    place = np.empty(len(text), np.int64)
+    for part, walked, skipped, count in ((before, own, same * 0, same), (~before, rest, same, lengths - same)):
+        of = text[part]
+        place[part] = skipped[of] + walked.places(of, walk[part], moment[part], count[of] - 1)
+    found[len(texts) + text, sample] = _shown(changed, text, place)
     return found
 
 
@@ -188,7 +257,7 @@ def fingerprint_with_successor(docs: DataFrame, edit: Callable[[str, str], str]
         for pair in pairs(batches):
             waiting.append(pair)
             size += len(pair[1])
-            if size > 2 * CHUNK_BYTES:
+            if size > 4 * CHUNK_BYTES:
                 yield result(waiting)
                 waiting, size = [], 0
         if waiting:
@@ -198,10 +267,10 @@ def fingerprint_with_successor(docs: DataFrame, edit: Callable[[str, str], str]
         texts = [text for _, text, _ in found]
         following = [after for _, _, after in found]
         edited = [edit(text, after) for text, after in zip(texts, following)]
-        marks = fingerprints([*texts, *edited, following[-1]])
-        own, changed = marks[: len(texts)], marks[len(texts) : -1]
+        marks = fingerprints([*texts, following[-1]], edited)
+        own, changed = marks[: len(texts)], marks[len(texts) + 1 :]
         # The successor of a row is the next row, but for the last and where a piece ends.
-        after = np.concatenate((own[1:], marks[-1:]))
+        after = marks[1 : len(texts) + 1].copy()
         for i in range(len(texts) - 1):
             if following[i] is not texts[i + 1]:
                 after[i] = fingerprints([following[i]])[0]
@@ -221,21 +290,20 @@ def fingerprint_with_successor(docs: DataFrame, edit: Callable[[str, str], str]
 def near_copy_classes(marked: DataFrame) -> DataFrame:
     """``marked`` with a column ``class_id``, the smallest ``doc_id`` among a row's near copies, from rows with
     ``doc_id`` and ``fingerprint``. Equal fingerprints are one candidate however often they occur."""
-    marked = written(marked)
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    # Written and shuffled as bytes, which take half the room of their hexadecimal digits.
+    digits = [c for c in ("edited_sha256", "fingerprint", "edited_fingerprint") if c in marked.columns]
+    columns = [F.lower(F.hex(c)).alias(c) if c in digits else F.col(c) for c in marked.columns]
+    marked = written(marked.withColumn("node", F.xxhash64("fingerprint")).withColumns({c: F.unhex(c) for c in digits}))
+    nodes = marked.groupBy("node", F.col("fingerprint").alias("signature")).agg(F.min("doc_id").alias("first_id"))
+    nodes = written(nodes)
     deal = np.random.RandomState(3)
     bands = []
     for band in range(BANDS):
         picked = deal.permutation(WALKS * SAMPLES)[:BAND_BYTES]
-        bands.append(F.xxhash64(F.lit(band), *(F.substring("fingerprint", 2 * int(i) + 1, 2) for i in picked)))
-    nodes = written(
-        nodes.select(
-            F.xxhash64("fingerprint").alias("node"), "first_id",
-            F.unhex("fingerprint").alias("signature"), F.array(*bands).alias("prefixes"),
-        )
-    )
+        bands.append(F.xxhash64(F.lit(band), *(F.substring("signature", int(i) + 1, 1) for i in picked)))
+    nodes = nodes.withColumn("prefixes", F.array(*bands))
     groups = grouped_by_prefix(nodes, joins_from=NEAR, leads_below=NEAR, leaders_join_from=NEAR)
     found = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
     of_node = found.select("node", "root").join(classes, "root").select("node", "class_id")
-    return marked.withColumn("node", F.xxhash64("fingerprint")).join(of_node, "node").drop("node")
+    return marked.join(of_node, "node").select(*columns, "class_id")
