@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 
 from vitrine import jobs
-from vitrine.plans import quality, reports
-from vitrine.tables import ShopTables
+from vitrine.plans import content, quality, reports, seasonality
+from vitrine.tables import ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, ShopTables
 
 
 def _rows(df):
@@ -40,6 +42,33 @@ def test_suite_writes_each_report(spark, data_root):
         assert _rows(spark.read.parquet(f"{out}/{name}")) == _rows(getattr(jobs, name)(spark, path))
 
 
+def test_suite_computes_shared_steps_once(spark):
+    when = dt.datetime(2014, 5, 1, 12)
+    visit = (1, when, 7, 0, "gsearch", "nonbrand", "g_ad_1", "mobile", "https://www.gsearch.com")
+    order = (5, when, 1, 7, 1, 1, Decimal("49.99"), Decimal("19.49"))
+    hits = [(n, when, 1, url) for n, url in ((1, "/home"), (2, "/cart"))]
+    # Every row comes twice, as after a load that was repeated.
+    rows = {SESSIONS: [visit] * 2, PAGEVIEWS: hits * 2, ORDERS: [order] * 2}
+    shop = ShopTables.from_frames(spark, **{name: spark.createDataFrame(r, SCHEMAS[name]) for name, r in rows.items()})
+    computed = []
+
+    def visits_of_step(shop):
+        def step():
+            computed.append(1)
+            return shop.sessions.select("website_session_id")
+
+        return shop.shared("step", step)
+
+    some = {"one": visits_of_step, "other": visits_of_step, "trend": seasonality.monthly_trend, "depth": content.session_depth_histogram}
+    out = tempfile.mkdtemp(prefix="run-suite-")
+    index = reports.analysis_report_suite(spark, shop, out, some)
+    assert len(computed) == 1
+    assert {r.report: r.rows for r in index.collect()} == dict.fromkeys(some, 1)
+    assert _rows(spark.read.parquet(f"{out}/trend")) == [(dt.date(2014, 5, 1), 1, 1, Decimal("49.99"), 1.0)]
+    assert _rows(spark.read.parquet(f"{out}/depth")) == [(2, 1)]
+    assert set(os.listdir(out)) == some.keys()
+
+
 def test_limits_fail_the_quality_report(spark):
     report = spark.createDataFrame([("orders_repeated_rows", 3), ("items_refunded_twice", 1)], "check_name string, failing long")
     quality.enforce_limits(report, {"orders_repeated_rows": 3})

@@ -18,7 +18,6 @@ from vitrine.operators.rollups import (
     SESSION_ID,
     distinct_by,
     keep_period,
-    visits,
     visits_with_orders,
 )
 from vitrine.operators.sequence import id_bucket, running_sums, with_last_match
@@ -49,8 +48,8 @@ def return_on_ad_spend(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> Da
     texts = ["utm_source", "utm_campaign", "device_type"]
     measures = {"spend_usd": MONEY_SUM, "clicks": "bigint", "sessions": "bigint", "orders": "bigint", "revenue_usd": MONEY_SUM}
 
-    paid = visits(shop.sessions.where(F.col("utm_source").isNotNull()), period, ["created_at", *texts])
-    earned = visits_with_orders(paid, shop.orders).withColumn("sessions", F.lit(1))
+    paid = shop.sessions.where(F.col("utm_source").isNotNull())
+    earned = visits_with_orders(paid, shop.orders, period, ["created_at", *texts]).withColumn("sessions", F.lit(1))
     spent = distinct_by(keep_period(shop.ad_spend, period), "ad_spend_id", ["created_at", *texts, "clicks", "spend_usd"])
 
     def summed(df: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def order_channel_attribution(shop: ShopTables, period: Period = ANALYSIS_PERIOD
     Visits and orders are never paired. A visit's number among its user's visits is the number of touches of its
     orders. Running backwards over the user's visits, the sum of revenue divided by that number is each visit's share.
     """
-    rows = visits_with_orders(visits(shop.sessions, period, [USER_ID, ch.channel_group().alias("channel_group")]), shop.orders)
+    rows = visits_with_orders(shop.sessions, shop.orders, period, [USER_ID, ch.channel_group().alias("channel_group")])
     counted = running_sums(rows, USER_ID, [SESSION_ID], {"touches": F.lit(1)}, id_bucket(SESSION_ID))
     backwards = counted.withColumn("_back", -F.col(SESSION_ID))
     later = {
@@ -212,9 +211,13 @@ def acquisition_payback(shop: ShopTables, until: datetime = PAYBACK_UNTIL) -> Da
     known = Period(exclude_years=(), end=until)
     cohort = ["cohort_month", "utm_source", "utm_campaign"]
     texts = [ch.source().alias("utm_source"), ch.campaign().alias("utm_campaign")]
-    first = keep_period(shop.sessions, known).where("is_repeat_session = 0").groupBy(USER_ID)
-    first = first.agg(F.min(F.struct("created_at", SESSION_ID, *texts)).alias("first")).select(USER_ID, "first.*")
-    won = first.where("utm_source is not null").withColumn("cohort_month", month_start("created_at"))
+
+    def users_won() -> DataFrame:
+        first = keep_period(shop.sessions, known).where("is_repeat_session = 0").groupBy(USER_ID)
+        first = first.agg(F.min(F.struct("created_at", SESSION_ID, *texts)).alias("first")).select(USER_ID, "first.*")
+        return first.where("utm_source is not null").withColumn("cohort_month", month_start("created_at"))
+
+    won = shop.shared("users_won", users_won, until)
 
     orders = distinct_by(keep_period(shop.orders, known), "order_id", [USER_ID, F.col("created_at").alias("ordered_at"), (F.col("price_usd") - F.col("cogs_usd")).alias("margin_usd")])
     earned = orders.join(won, USER_ID).where("ordered_at >= created_at")
@@ -270,8 +273,8 @@ def ad_budget_plan(shop: ShopTables, basis: Period = BUDGET_BASIS) -> DataFrame:
     segment = ["utm_source", "utm_campaign", "device_type"]
     texts = [F.lower(c).alias(c) for c in segment]
     none = F.lit(0).cast(MONEY_SUM)
-    paid = visits(shop.sessions.where(F.col("utm_source").isNotNull()), basis, texts)
-    earned = visits_with_orders(paid, shop.orders).select(*segment, none.alias("spend_usd"), "margin_usd")
+    paid = shop.sessions.where(F.col("utm_source").isNotNull())
+    earned = visits_with_orders(paid, shop.orders, basis, texts).select(*segment, none.alias("spend_usd"), "margin_usd")
     spent = distinct_by(keep_period(shop.ad_spend, basis), "ad_spend_id", [*texts, "spend_usd"])
     spent = spent.select(*segment, F.col("spend_usd").cast(MONEY_SUM), none.alias("margin_usd"))
     sums = [F.sum(c).cast(MONEY_SUM).alias(c) for c in ("spend_usd", "margin_usd")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import channels as ch
 from vitrine.functions.calendar import month_start
 from vitrine.functions.period import ALL_TIMES, ANALYSIS_PERIOD, Period
-from vitrine.operators.rollups import SESSION_ID, keep_period
+from vitrine.operators.rollups import SESSION_ID, count_records, keep_period
 from vitrine.plans.loyalty import return_pairs
 from vitrine.tables import ShopTables
 
@@ -41,7 +41,7 @@ def approx_daily_unique_visitors(shop: ShopTables, period: Period = ALL_TIMES, l
         s.groupBy(F.to_date("created_at").alias("visit_date"))
         .agg(
             _distinct_estimate("user_id", lg_k).alias("approx_users"),
-            F.count_distinct(SESSION_ID).alias("sessions"),
+            count_records(s, SESSION_ID).alias("sessions"),
         )
         .orderBy("visit_date")
     )

@@ -34,8 +34,7 @@ def session_order_rollup(shop: ShopTables) -> DataFrame:
     Columns: website_session_id, created_at, user_id, is_repeat_session, device_type, orders,
     revenue_usd, margin_usd. Orders of unknown visits are left out.
     """
-    v = visits(shop.sessions, None, ["created_at", "user_id", "is_repeat_session", "device_type"])
-    return visits_with_orders(v, shop.orders)
+    return visits_with_orders(shop.sessions, shop.orders, None, ["created_at", "user_id", "is_repeat_session", "device_type"])
 
 
 SESSION_ORDER_ROLLUP_SQL = """
@@ -57,7 +56,7 @@ def quarterly_unit_economics(shop: ShopTables, period: Period = ANALYSIS_PERIOD)
     Columns: yr, qtr, session_to_order_conv_rate, revenue_per_order, revenue_per_session,
     margin_per_order, margin_per_session (fractions and dollars; null on a zero divisor).
     """
-    vo = visits_with_orders(visits(shop.sessions, period, ["created_at"]), shop.orders)
+    vo = visits_with_orders(shop.sessions, shop.orders, period, ["created_at"])
     agg = vo.groupBy(year_of("created_at").alias("yr"), quarter_of("created_at").alias("qtr")).agg(
         F.count(F.lit(1)).alias("_s"),
         F.sum("orders").alias("_o"),
@@ -316,8 +315,7 @@ def revenue_by_channel_quarter(shop: ShopTables, period: Period = ANALYSIS_PERIO
 
     Columns: yr, qtr, channel_group, sessions, orders, revenue_usd, revenue_per_session.
     """
-    v = visits(shop.sessions, period, ["created_at", "utm_source", "utm_campaign", "http_referer"])
-    vo = visits_with_orders(v, shop.orders)
+    vo = visits_with_orders(shop.sessions, shop.orders, period, ["created_at", "utm_source", "utm_campaign", "http_referer"])
     return (
         vo.groupBy(
             year_of("created_at").alias("yr"), quarter_of("created_at").alias("qtr"), ch.channel_group().alias("channel_group")
@@ -506,7 +504,7 @@ def product_launch_months(shop: ShopTables, months_before: int = 3, months_after
         .agg(F.sum("_o").alias("product_orders"))
     )
     by_month = (
-        visits_with_orders(v, shop.orders)
+        visits_with_orders(shop.sessions, shop.orders, ALL_TIMES, [month_start("created_at").alias("month")])
         .groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("sessions"),

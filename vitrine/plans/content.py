@@ -16,13 +16,14 @@ from vitrine.functions.ratios import percent
 from vitrine.operators.rollups import (
     PAGEVIEW_ID,
     SESSION_ID,
-    first_hits,
-    first_touch,
+    count_records,
+    distinct_by,
     keep_period,
     orders_per_session,
     visits,
 )
 from vitrine.operators.sequence import id_bucket, with_neighbor
+from vitrine.plans.funnels import visit_pages
 from vitrine.tables import ShopTables
 
 
@@ -31,7 +32,7 @@ def session_first_touch(shop: ShopTables) -> DataFrame:
 
     Columns: website_session_id, landing_page, first_hit_at, exit_page, last_hit_id, hits.
     """
-    return first_touch(shop.pageviews).select(
+    return visit_pages(shop).select(
         SESSION_ID, "landing_page", "first_hit_at", "exit_page", "last_hit_id", "hits"
     )
 
@@ -52,7 +53,7 @@ def top_pages(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     return (
         keep_period(shop.pageviews, period)
         .groupBy("pageview_url")
-        .agg(F.count_distinct(PAGEVIEW_ID).alias("pageviews"))
+        .agg(count_records(shop.pageviews, PAGEVIEW_ID).alias("pageviews"))
         .orderBy(F.col("pageviews").desc())
     )
 
@@ -70,7 +71,7 @@ def entry_pages(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame
 
     Columns: landing_page, sessions_hitting_this_lander.
     """
-    first = keep_period(first_hits(shop.pageviews), period, "first_hit_at")
+    first = keep_period(visit_pages(shop), period, "first_hit_at")
     return (
         first.groupBy("landing_page")
         .agg(F.count(F.lit(1)).alias("sessions_hitting_this_lander"))
@@ -93,12 +94,8 @@ def exit_pages(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
 
     Columns: exit_page, sessions.
     """
-    last = shop.pageviews.groupBy(SESSION_ID).agg(
-        F.max(F.struct(F.col(PAGEVIEW_ID), F.col("pageview_url"), F.col("created_at"))).alias("_last")
-    )
-    last = last.select(F.col("_last.pageview_url").alias("exit_page"), F.col("_last.created_at").alias("_ts"))
     return (
-        keep_period(last, period, "_ts")
+        keep_period(visit_pages(shop), period, "last_hit_at")
         .groupBy("exit_page")
         .agg(F.count(F.lit(1)).alias("sessions"))
         .orderBy(F.col("sessions").desc())
@@ -116,7 +113,7 @@ GROUP BY 1 ORDER BY 2 DESC
 
 
 def _landed(shop: ShopTables, period: Period | None) -> DataFrame:
-    return keep_period(first_touch(shop.pageviews), period, "first_hit_at")
+    return keep_period(visit_pages(shop), period, "first_hit_at")
 
 
 def landing_bounce_rates(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataFrame:
@@ -196,7 +193,7 @@ def landing_page_conversion(shop: ShopTables, period: Period = ANALYSIS_PERIOD)
 
     Columns: landing_page, sessions, orders, conv_rate.
     """
-    landed = keep_period(first_hits(shop.pageviews), period, "first_hit_at")
+    landed = keep_period(visit_pages(shop), period, "first_hit_at")
     joined = landed.join(orders_per_session(shop.orders).select(SESSION_ID, "orders"), SESSION_ID, "left")
     return (
         joined.groupBy("landing_page")
@@ -227,9 +224,7 @@ def page_transition_counts(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -
     The next hit is found per (visit, id bucket) and repaired at bucket edges, so the robot visit
     that holds a large share of all hits is spread over many tasks.
     """
-    hits = shop.pageviews.select(SESSION_ID, PAGEVIEW_ID, "pageview_url", "created_at").dropDuplicates(
-        [PAGEVIEW_ID]
-    )
+    hits = distinct_by(shop.pageviews, PAGEVIEW_ID, [SESSION_ID, "pageview_url", "created_at"])
     nxt = with_neighbor(
         hits, key=SESSION_ID, order=[PAGEVIEW_ID], carry=["pageview_url"], bucket=id_bucket(PAGEVIEW_ID)
     )
@@ -258,7 +253,7 @@ def landing_test_visits(shop: ShopTables, page_a: str, page_b: str) -> DataFrame
     The window bounds are one global aggregate, a single row, so they are broadcast and applied as a
     filter inside the same job instead of being fetched to the driver first.
     """
-    landed = first_touch(shop.pageviews).select(SESSION_ID, "landing_page", "first_hit_at", "hits")
+    landed = visit_pages(shop).select(SESSION_ID, "landing_page", "first_hit_at", "hits")
     bounds = landed.where(F.col("landing_page") == page_b).agg(
         F.min("first_hit_at").alias("_lo"), F.max("first_hit_at").alias("_hi")
     )

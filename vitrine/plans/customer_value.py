@@ -79,8 +79,9 @@ def customer_value_forecast(shop: ShopTables, start: datetime = FORECAST_FROM) -
     spark = shop.spark
     traits = list(TRAITS)
     starts = [_quarter_start(start, -i) for i in range(1, QUARTERS_LEARNT + 1)]
-    kinds = _users_at(shop, starts).groupBy(*traits)
-    kinds = kinds.agg(ratio(F.sum("spent_usd"), F.count("*")).alias("mean_usd"), F.count("*").cast("double").alias("users"))
+    sums = [ratio(F.sum("spent_usd"), F.count("*")).alias("mean_usd"), F.count("*").cast("double").alias("users")]
+    # The fit reads these few rows again and again.
+    kinds = shop.shared("kinds_of_users", lambda: _users_at(shop, starts).groupBy(*traits).agg(*sums), start)
     ahead = _users_at(shop, [start])
     actual = F.col("spent_usd").alias("actual_usd")
     if not kinds.agg(F.max("mean_usd")).first()[0]:

@@ -11,7 +11,7 @@ from vitrine.functions.calendar import quarter_of, year_of
 from vitrine.functions.period import ALL_TIMES, ANALYSIS_PERIOD, Period
 from vitrine.functions.ratios import percent, ratio
 from vitrine.operators.markov import chance_to_reach
-from vitrine.operators.rollups import PAGEVIEW_ID, SESSION_ID, distinct_by, keep_period, visits, visits_with_orders
+from vitrine.operators.rollups import PAGEVIEW_ID, SESSION_ID, count_records, distinct_by, keep_period, visits_with_orders
 from vitrine.operators.sequence import day_bucket, with_neighbor
 from vitrine.plans.funnels import THANK_YOU
 from vitrine.plans.loyalty import CHANNEL_GROUP_SQL
@@ -62,7 +62,7 @@ def page_exit_alerts(shop: ShopTables, period: Period = ALL_TIMES, days: int = 2
     hits = keep_period(shop.pageviews, period)
     page_day = ["visit_date", "pageview_url"]
     day = F.to_date("created_at").alias("visit_date")
-    counted = hits.groupBy(day, "pageview_url").agg(F.count_distinct(PAGEVIEW_ID).alias("hits"), F.lit(0).cast("long").alias("exits"))
+    counted = hits.groupBy(day, "pageview_url").agg(count_records(hits, PAGEVIEW_ID).alias("hits"), F.lit(0).cast("long").alias("exits"))
     last = hits.groupBy(SESSION_ID).agg(F.max(F.struct(PAGEVIEW_ID, day, "pageview_url")).alias("last"))
     left = last.groupBy(*[F.col(f"last.{c}").alias(c) for c in page_day]).agg(F.lit(0).cast("long").alias("hits"), F.count("*").alias("exits"))
     daily = counted.unionByName(left).groupBy(*page_day).agg(F.sum("hits").alias("hits"), F.sum("exits").alias("exits"))
@@ -100,9 +100,9 @@ def conversion_change_drivers(shop: ShopTables, period: Period = ANALYSIS_PERIOD
     give the change of conversion. Quarters whose preceding one has no visits are left out.
     """
     segment = ["channel_group", "device_type"]
-    rows = visits(shop.sessions, period, ["created_at", "device_type", ch.channel_group().alias("channel_group")])
     quarter = (4 * year_of("created_at") + quarter_of("created_at") - 1).alias("_quarter")
-    counted = visits_with_orders(rows, shop.orders).groupBy(quarter, *segment)
+    cols = ["created_at", "device_type", ch.channel_group().alias("channel_group")]
+    counted = visits_with_orders(shop.sessions, shop.orders, period, cols).groupBy(quarter, *segment)
     counted = counted.agg(F.count("*").alias("sessions"), F.sum("orders").alias("orders"))
 
     # Each quarter's counts are given once to the quarter itself and once, as the earlier ones, to the next.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.period import Period
-from vitrine.operators.rollups import SESSION_ID, keep_period
+from vitrine.operators.rollups import SESSION_ID, count_records, keep_period
 from vitrine.tables import ShopTables
 
 #: The days to forecast: the first quarter of 2015, learnt from everything before it.
@@ -23,7 +23,7 @@ SHRINK = 1e-4
 def visits_per_day(sessions: DataFrame, period: Period) -> DataFrame:
     """``visit_date`` and ``visits`` (distinct) of the days in ``period`` that have visits."""
     day = F.to_date("created_at").alias("visit_date")
-    return keep_period(sessions, period).groupBy(day).agg(F.count_distinct(SESSION_ID).alias("visits"))
+    return keep_period(sessions, period).groupBy(day).agg(count_records(sessions, SESSION_ID).alias("visits"))
 
 
 def _calendar(spark, first: date, last: date) -> DataFrame:

@@ -40,6 +40,10 @@ def user_next_visit(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> DataF
     Columns: website_session_id, user_id, is_repeat_session, created_at, next_session_id,
     next_created_at, days_to_next.
     """
+    return shop.shared("user_next_visit", lambda: _user_next_visit(shop, period), period)
+
+
+def _user_next_visit(shop: ShopTables, period: Period) -> DataFrame:
     n = _next_visits(shop, period, ["created_at"])
     return n.select(
         SESSION_ID,
@@ -238,7 +242,7 @@ def new_vs_repeat_value(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -> D
 
     Columns: is_repeat_session, sessions, conv_rate, revenue_per_session.
     """
-    vo = visits_with_orders(visits(shop.sessions, period, ["is_repeat_session"]), shop.orders)
+    vo = visits_with_orders(shop.sessions, shop.orders, period, ["is_repeat_session"])
     return (
         vo.groupBy("is_repeat_session")
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("_o"), F.sum("revenue_usd").alias("_r"))
@@ -269,8 +273,7 @@ def repeat_channel_conversion(shop: ShopTables, period: Period = ANALYSIS_PERIOD
 
     Columns: channel_group, is_repeat_session, sessions, orders, conv_rate.
     """
-    v = visits(shop.sessions, period, ["is_repeat_session", "utm_source", "utm_campaign", "http_referer"])
-    vo = visits_with_orders(v, shop.orders)
+    vo = visits_with_orders(shop.sessions, shop.orders, period, ["is_repeat_session", "utm_source", "utm_campaign", "http_referer"])
     return (
         vo.groupBy(ch.channel_group().alias("channel_group"), "is_repeat_session")
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("orders"))

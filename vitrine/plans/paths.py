@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import channels as ch
 from vitrine.functions.period import ANALYSIS_PERIOD, Period
 from vitrine.functions.ratios import percent
-from vitrine.operators.rollups import PAGEVIEW_ID, SESSION_ID, keep_period
+from vitrine.operators.rollups import PAGEVIEW_ID, SESSION_ID, is_distinct, keep_period
 from vitrine.operators.sequence import ID_BUCKET_WIDTH, id_bucket
 from vitrine.operators.sessionize import with_visit_numbers
 from vitrine.plans.funnels import CART, PRODUCTS_PAGE, SHIPPING, THANK_YOU
@@ -136,7 +136,8 @@ def paths_to_goal(
     """
     hits = pageviews.select(SESSION_ID, PAGEVIEW_ID, "created_at", URL)
     hits = hits.join(hits.where(F.col(URL) == goal).select(SESSION_ID).distinct(), SESSION_ID, "left_semi")
-    numbered = with_visit_numbers(hits, SESSION_ID, "created_at", PAGEVIEW_ID, pause_seconds, drop_copies=True)
+    copies = not is_distinct(pageviews, PAGEVIEW_ID)
+    numbered = with_visit_numbers(hits, SESSION_ID, "created_at", PAGEVIEW_ID, pause_seconds, drop_copies=copies)
     visit = [SESSION_ID, "visit_no"]
     hit = F.struct("created_at", PAGEVIEW_ID)
     goals = numbered.where(F.col(URL) == goal).groupBy(*visit).agg(F.min(hit).alias("_goal"))

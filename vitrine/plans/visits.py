@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.rollups import PAGEVIEW_ID, SESSION_ID, visits
+from vitrine.operators.rollups import PAGEVIEW_ID, SESSION_ID, is_distinct, visits
 from vitrine.operators.sessionize import with_visit_numbers
 from vitrine.tables import ShopTables
 
@@ -17,9 +17,14 @@ def sessionize_hits_by_gap(shop: ShopTables, gap_minutes: int = 30) -> DataFrame
     website_session_id, visit_no (1, 2, ... in time order), first_hit_id, started_at, ended_at, hits,
     landing_page (URL of the visit's first hit by time, then id).
     """
+    return shop.shared("visits_by_gap", lambda: _visits_by_gap(shop, gap_minutes), gap_minutes)
+
+
+def _visits_by_gap(shop: ShopTables, gap_minutes: int) -> DataFrame:
+    copies = not is_distinct(shop.pageviews, PAGEVIEW_ID)
     hits = shop.pageviews.select(SESSION_ID, PAGEVIEW_ID, "created_at", "pageview_url")
     numbered = with_visit_numbers(
-        hits, SESSION_ID, "created_at", PAGEVIEW_ID, gap_seconds=gap_minutes * 60, drop_copies=True
+        hits, SESSION_ID, "created_at", PAGEVIEW_ID, gap_seconds=gap_minutes * 60, drop_copies=copies
     )
     agg = numbered.groupBy(SESSION_ID, "visit_no").agg(
         F.min(PAGEVIEW_ID).alias("first_hit_id"),
