@@ -91,6 +91,29 @@ def test_load_orders_and_refunds(spark):
     assert reasons == {3: "unknown_item", 4: "order_mismatch", 5: "before_sale", 6: "amount_not_positive"}
 
 
+def test_rows_of_small_keys_are_checked_in_one_shuffle(spark):
+    rows = [
+        (1, T, 10, 0, "gsearch", None, None, "mobile", G),  # three copies
+        (1, T, 10, 0, "gsearch", None, None, "mobile", G),
+        (1, T, 10, 0, "gsearch", None, None, "mobile", G),
+        (2, T, 11, 0, None, None, None, "mobile", None),  # two versions, one of them twice
+        (2, T, 11, 1, None, None, None, "mobile", None),
+        (2, T, 11, 0, None, None, None, "mobile", None),
+        (3, None, 12, 0, None, None, None, "desktop", None),
+        (None, T, 13, 0, None, None, None, "desktop", None),  # no id, two versions
+        (None, None, None, None, None, None, None, None, None),
+        (None, None, None, None, None, None, None, None, None),
+    ]
+    raw = _sessions(spark, rows)
+    for keys in ("website_session_id", ["website_session_id", "created_at"]):
+        joined = loaders.checked_rows(raw, keys, loaders.session_rules())
+        near = loaders.checked_rows(raw, keys, loaders.session_rules(), few_per_key=True)
+        assert sorted(map(repr, near.collect())) == sorted(map(repr, joined.collect()))
+        assert near.count() == 6
+        near = loaders.checked_rows(raw, keys, loaders.session_rules(), few_per_key=True)
+        assert near._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_upsert_batches_resume_and_rerun(spark):
     def day(n):
         return T + dt.timedelta(days=n)

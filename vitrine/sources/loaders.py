upsert_sessions_daily: check and merge daily batches with one shuffle each

Symptom: upsert_sessions_daily shuffled its visit rows far more often than the upsert needs.
Evidence: Over 0.03 GB of visits it wrote 332 MB and read 397 MB of shuffle data. Each commit shuffled its rows by all columns to drop copies and again by id to join the number of versions, and the merge on read carried batch, commit and id of every row twice.
Fix: The rows of an id within a batch are brought together once and compared side by side. Reading the table ranks the rows of an id by batch and commit instead of building nested rows. The loaders of whole files keep their way of counting versions.
Effect: at 1 GB of input CPU 1127 -> 569 s, shuffle 3.66 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 4182 -> 1888 s, shuffle 22.55 -> 12.73 GB, spill 3.51 -> 3.70 GB, read 6.60 -> 6.60 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1172 -> 796 s, shuffle 3.66 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.tables import ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SCHEMAS, SESSIONS
@@ -41,10 +43,8 @@ def _null_checks(cols: Sequence[str]) -> list[tuple[str, Column]]:
     return [(f"null_{c}", F.col(c).isNull()) for c in cols]
 
 
-def checked_rows(raw: DataFrame, key: str | Sequence[str], rules: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Distinct rows of ``raw`` with the ``reason`` why a row is bad, null for good ones (one per key)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    cols = raw.columns
+def _versions_joined(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``raw`` with ``_versions``, how many of them share the key."""
     distinct = raw.distinct()
     versions = distinct.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
         F.count(F.lit(1)).alias("_versions")
@@ -53,7 +53,29 @@ def checked_rows(raw: DataFrame, key: str | Sequence[str], rules: Sequence[tuple
     for i, k in enumerate(keys):
         c = distinct[k].eqNullSafe(versions[f"_key{i}"])
         cond = c if cond is None else cond & c
-    checked = distinct.join(versions, cond, "left").select(*[distinct[c] for c in cols], F.col("_versions"))
+    return distinct.join(versions, cond, "left").select(*[distinct[c] for c in raw.columns], F.col("_versions"))
+
+
+def _versions_side_by_side(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same from one shuffle by key: sorted by every column, the copies of a row are neighbours."""
+    ordered = Window.partitionBy(*keys).orderBy(*[c for c in raw.columns if c not in keys])
+    follows = F.lag(F.lit(True)).over(ordered).isNotNull()
+    copy = reduce(and_, [F.lag(c).over(ordered).eqNullSafe(F.col(c)) for c in raw.columns], follows)
+    distinct = raw.withColumn("_copy", copy).where("not _copy").drop("_copy")
+    return distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+
+
+def checked_rows(
+    raw: DataFrame, key: str | Sequence[str], rules: Sequence[tuple[str, Column]], few_per_key: bool = False
+) -> DataFrame:
+    """Distinct rows of ``raw`` with the ``reason`` why a row is bad, null for good ones (one per key).
+
+    ``few_per_key`` says that no key has many rows, as an id within a daily batch: then all rows of a key go to one
+    task, which saves shuffling every row a second time to join the number of versions.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = raw.columns
+    checked = _versions_side_by_side(raw, keys) if few_per_key else _versions_joined(raw, keys)
     reasons = F.concat(
         _checks(rules), F.when(F.col("_versions") > 1, F.array(F.lit(CONFLICT))).otherwise(F.array().cast("array<string>"))
     )

@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.sources.loaders import REASON, checked_rows, normalise_sessions, session_rules
@@ -61,9 +61,8 @@ def _merged(spark: SparkSession, table_dir: str, log: list[Row]) -> DataFrame:
     """The winning row of each visit id, with its batch and commit."""
     base = max((entry.commit for entry in log if entry.batch is None), default=0)
     rows = _committed_rows(spark, table_dir, [entry for entry in log if entry.commit >= base]).where(f"{REASON} is null")
-    order = F.struct(F.col(BATCH).isNull(), BATCH, COMMIT)
-    latest = rows.groupBy(KEY).agg(F.max_by(F.struct(*rows.columns), order).alias("row"))
-    return latest.select("row.*")
+    latest = Window.partitionBy(KEY).orderBy(F.desc_nulls_first(BATCH), F.desc(COMMIT))
+    return rows.withColumn("_nth", F.row_number().over(latest)).where("_nth = 1").drop("_nth")
 
 
 def read_visits_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -115,6 +114,6 @@ def upsert_batches(
     groups = [keys[i : i + batches_per_commit] for i in range(0, len(keys), batches_per_commit)][:stop_after_commits]
     for commit, group in enumerate(groups, number):
         incoming = batches.where(key.isin(group)).select(*COLUMNS, F.col(batch_col).cast("string").alias(BATCH))
-        rows = checked_rows(incoming, [BATCH, KEY], session_rules())
+        rows = checked_rows(incoming, [KEY, BATCH], session_rules(), few_per_key=True)
         _commit(rows.withColumn(COMMIT, F.lit(commit).cast("long")), table_dir, commit, group)
     return len(groups)
