@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
 from vitrine.operators.sequence import (
+    ID_BUCKET_WIDTH,
     id_bucket,
     running_sums,
     running_sums_plain,
@@ -17,6 +18,8 @@ from vitrine.operators.sequence import (
     with_neighbor_plain,
 )
 from vitrine.operators.sessionize import with_visit_numbers
+from vitrine.plans.content import page_transition_counts
+from vitrine.tables import ShopTables
 
 
 def _rows(seed: int = 7, n: int = 600):
@@ -67,6 +70,39 @@ def test_rows_are_read_and_shuffled_once(spark, tmp_path):
         assert final.count("FileScan") == 1
 
 
+def test_page_transitions_shuffle_the_hits_only_by_visit(spark):
+    # Made-up hits: copies, a visit over two id buckets, hits without visit, time or page, and one in 2015.
+    far = ID_BUCKET_WIDTH
+    rows = [
+        (1, "2013-01-01 10:00:00", 1, "/home"),
+        (1, "2013-01-01 10:00:00", 1, "/home"),
+        (2, "2013-01-01 10:01:00", 1, "/products"),
+        (2, "2013-01-01 10:01:00", 1, "/products"),
+        (far + 1, "2014-12-31 23:59:00", 1, "/cart"),
+        (far + 1, "2014-12-31 23:59:00", 1, "/cart"),
+        (far + 2, "2015-01-01 00:01:00", 1, "/home"),
+        (far + 3, "2015-01-01 00:02:00", 1, "/products"),
+        (3, "2013-01-01 10:00:00", None, "/home"),
+        (4, "2013-01-01 10:00:00", None, "/products"),
+        (5, "2013-01-01 10:00:00", 0, "/home"),
+        (6, None, 2, "/home"),
+        (7, "2013-01-01 10:00:00", 2, None),
+        (8, "2013-01-01 10:00:00", 2, "/cart"),
+        (None, "2013-01-01 10:00:00", 2, "/cart"),
+        (None, "2013-01-01 10:00:00", 2, "/cart"),
+    ]
+    hits = spark.createDataFrame(rows, "website_pageview_id long, created_at string, website_session_id long, pageview_url string")
+    hits = hits.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    for given, expected in (
+        (hits, {("/home", "/products"): 2, ("/products", "/cart"): 1, ("/cart", "/home"): 1, (None, "/cart"): 1}),
+        (hits.limit(0), {}),
+    ):
+        found = page_transition_counts(ShopTables.from_frames(spark, website_pageviews=given))
+        assert {(r.from_url, r.to_url): r.transitions for r in found.collect()} == expected
+    plan = page_transition_counts(ShopTables.from_frames(spark, website_pageviews=hits))._jdf.queryExecution()
+    assert "hashpartitioning(website_pageview_id" not in plan.executedPlan().toString()
+
+
 def test_running_sums_match_plain_window(spark):
     df = spark.createDataFrame(_rows(3), "k long, oid long, url string, v int")
     values = {"total_v": F.col("v").cast("long"), "a_hits": (F.col("url") == "/a").cast("long")}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.period import Period
@@ -43,12 +43,24 @@ def is_distinct(df: DataFrame, key: str) -> bool:
     return _DISTINCT in df.schema[key].metadata
 
 
-def distinct_by(df: DataFrame, key: str, cols: Sequence[str | Column] = ()) -> DataFrame:
-    """One row per ``key`` with ``cols``; rows equal in ``key`` are copies of one record."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in cols]
+def distinct_by(
+    df: DataFrame, key: str, cols: Sequence[str | Column] = (), together: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``key`` with ``cols``; rows equal in ``key`` are copies of one record.
+
+    ``together`` names columns in which copies agree too. The rows are then shuffled by these instead of ``key`` and
+    keep them, so a later step by the same columns needs no shuffle of its own.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in (*cols, *together)]
     if is_distinct(df, key):
         return df.select(F.col(key).alias(key, metadata={}), *cols)
-    return df.select(F.col(key), *cols).dropDuplicates([key])
+    rows = df.select(F.col(key), *cols)
+    if not together:
+        return rows.dropDuplicates([key])
+    rest = [c for c in rows.columns if c not in (key, *together)]
+    copies = Window.partitionBy(*together, key).orderBy(*(rest or [key]))
+    nth = rows.repartition(*together).withColumn("_nth", F.row_number().over(copies))
+    return nth.where("_nth = 1").drop("_nth")
 
 
 def count_records(df: DataFrame, key: str) -> Column:

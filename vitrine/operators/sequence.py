@@ -30,7 +30,8 @@ _MATCH = "_seq_match"
 _BEFORE = "_seq_before"
 _KV = "_seq_kv"
 _KN = "_seq_kn"
-_PART = [_KV, _KN, _BUCKET]
+# Where a row lies: in which bucket of which key.
+PLACE = [_KV, _KN, _BUCKET]
 
 # Default bucket width for integer ids: 2^22 consecutive ids per bucket.
 ID_BUCKET_WIDTH = 1 << 22
@@ -46,8 +47,8 @@ def day_bucket(ts: str) -> Column:
     return F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date"))
 
 
-def _keyed(df: DataFrame, key: str, bucket: Column) -> DataFrame:
-    """``df`` with the partition columns of the bucketed windows: key value or 0, key is null, bucket."""
+def in_buckets(df: DataFrame, key: str, bucket: Column) -> DataFrame:
+    """``df`` with :data:`PLACE`, the partition columns of the bucketed windows: key value or 0, key is null, bucket."""
     return df.withColumns({_KV: F.coalesce(F.col(key), F.lit(0)), _KN: F.col(key).isNull(), _BUCKET: bucket})
 
 
@@ -58,7 +59,7 @@ def _in_bucket(df: DataFrame, order: Sequence[str]) -> WindowSpec:
     very same columns: Spark then shuffles the rows once, and a row and the edges of its bucket read that shuffle. For
     the same reason both select all columns first and what they need afterwards.
     """
-    return Window.partitionBy(*_PART).orderBy(*_unique([*order, *df.columns]))
+    return Window.partitionBy(*PLACE).orderBy(*[c for c in _unique([*order, *df.columns]) if c not in PLACE])
 
 
 def _unique(names: Sequence[str]) -> list[str]:
@@ -74,14 +75,15 @@ def with_neighbor(
     key: str,
     order: Sequence[str],
     carry: Sequence[str],
-    bucket: Column,
+    bucket: Column | None = None,
     direction: str = "next",
     prefix: str | None = None,
 ) -> DataFrame:
     """Add the next (or previous) row's ``order`` and ``carry`` columns within each ``key``.
 
     New columns are named ``prefix + column`` (prefix ``next_`` or ``prev_`` by default) and are
-    null for the last (first) row of a key.
+    null for the last (first) row of a key. Without ``bucket``, ``df`` has the :data:`PLACE` that
+    :func:`in_buckets` gave its rows, and need not hold ``key``.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
@@ -89,7 +91,7 @@ def with_neighbor(
     fields = _unique([*order, *carry])
     towards, away = (F.lead, F.lag) if direction == "next" else (F.lag, F.lead)
 
-    d = _keyed(df, key, bucket)
+    d = df if bucket is None else in_buckets(df, key, bucket)
     w = _in_bucket(df, order)
     inner = d.select("*", *[towards(F.col(c)).over(w).alias(prefix + c) for c in fields])
 
@@ -100,7 +102,7 @@ def with_neighbor(
     target = F.lag(_BUCKET).over(wb) if direction == "next" else F.lead(_BUCKET).over(wb)
     edges = edges.select(_KV, _KN, target.alias(_BUCKET), F.struct(*fields).alias(_EDGE)).where(F.col(_BUCKET).isNotNull())
 
-    joined = inner.join(edges, _PART, "left")
+    joined = inner.join(edges, PLACE, "left")
     at_edge = F.col(prefix + order[0]).isNull()
     filled = [
         F.when(at_edge, F.col(_EDGE).getField(c)).otherwise(F.col(prefix + c)).alias(prefix + c) for c in fields
@@ -116,16 +118,16 @@ def with_last_match(
 
     A bucket hands on its last match, or the one it got, so a key's rows are never read by one task.
     """
-    d = _keyed(df, key, bucket).withColumn(_MATCH, F.when(matches, F.struct(*[F.col(c) for c in carry])))
+    d = in_buckets(df, key, bucket).withColumn(_MATCH, F.when(matches, F.struct(*[F.col(c) for c in carry])))
     w = _in_bucket(df, order)
     before = F.last(_MATCH, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     inner = d.select("*", before.alias(_BEFORE))
     # The last row of a bucket knows the last match of the bucket.
     ends = d.select("*", F.coalesce(_MATCH, before).alias(_EDGE), F.lead(order[0]).over(w).isNull().alias(_END)).where(_END)
     earlier = Window.partitionBy(_KV, _KN).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    handed = ends.select(*_PART, F.last(_EDGE, ignorenulls=True).over(earlier).alias(_EDGE)).where(F.col(_EDGE).isNotNull())
+    handed = ends.select(*PLACE, F.last(_EDGE, ignorenulls=True).over(earlier).alias(_EDGE)).where(F.col(_EDGE).isNotNull())
     found = F.coalesce(_BEFORE, _EDGE)
-    joined = inner.join(handed, _PART, "left")
+    joined = inner.join(handed, PLACE, "left")
     return joined.select(*[F.col(c) for c in df.columns], *[found.getField(c).alias(prefix + c) for c in carry])
 
 
@@ -139,7 +141,7 @@ def running_sums(
     """Add, per name in ``values``, the sum of that value over all rows of the key up to and
     including this one in ``order``. Null values count as 0."""
     tmp = {name: f"_seq_v_{i}" for i, name in enumerate(values)}
-    d = _keyed(df, key, bucket).select("*", *[F.coalesce(values[name], F.lit(0)).alias(tmp[name]) for name in values])
+    d = in_buckets(df, key, bucket).select("*", *[F.coalesce(values[name], F.lit(0)).alias(tmp[name]) for name in values])
     w = _in_bucket(df, order)
     so_far = [F.sum(tmp[n]).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) for n in values]
     inner = d.select("*", *[total.alias(f"_seq_in_{i}") for i, total in enumerate(so_far)])
@@ -151,11 +153,11 @@ def running_sums(
     # The first bucket of a key starts from 0 and is left out, so the summary holds only keys that span
     # several buckets and usually stays small enough to be broadcast.
     offsets = totals.select(
-        *_PART,
+        *PLACE,
         F.lag(_BUCKET).over(wk).isNotNull().alias("_seq_later"),
         *[F.coalesce(F.sum(f"_seq_t_{i}").over(wb), F.lit(0)).alias(f"_seq_o_{i}") for i in range(len(values))],
     ).where(F.col("_seq_later")).drop("_seq_later")
-    joined = inner.join(offsets, _PART, "left")
+    joined = inner.join(offsets, PLACE, "left")
     sums = [
         (F.coalesce(F.col(f"_seq_in_{i}"), F.lit(0)) + F.coalesce(F.col(f"_seq_o_{i}"), F.lit(0))).alias(name)
         for i, name in enumerate(values)

@@ -22,7 +22,7 @@ from vitrine.operators.rollups import (
     orders_per_session,
     visits,
 )
-from vitrine.operators.sequence import id_bucket, with_neighbor
+from vitrine.operators.sequence import PLACE, id_bucket, in_buckets, with_neighbor
 from vitrine.plans.funnels import visit_pages
 from vitrine.tables import ShopTables
 
@@ -222,12 +222,12 @@ def page_transition_counts(shop: ShopTables, period: Period = ANALYSIS_PERIOD) -
 
     A transition counts when its first hit is in the period. Columns: from_url, to_url, transitions.
     The next hit is found per (visit, id bucket) and repaired at bucket edges, so the robot visit
-    that holds a large share of all hits is spread over many tasks.
+    that holds a large share of all hits is spread over many tasks. Copies of a hit share its visit and
+    bucket and are dropped there.
     """
-    hits = distinct_by(shop.pageviews, PAGEVIEW_ID, [SESSION_ID, "pageview_url", "created_at"])
-    nxt = with_neighbor(
-        hits, key=SESSION_ID, order=[PAGEVIEW_ID], carry=["pageview_url"], bucket=id_bucket(PAGEVIEW_ID)
-    )
+    placed = in_buckets(shop.pageviews, SESSION_ID, id_bucket(PAGEVIEW_ID))
+    hits = distinct_by(placed, PAGEVIEW_ID, ["pageview_url", "created_at"], together=PLACE)
+    nxt = with_neighbor(hits, key=SESSION_ID, order=[PAGEVIEW_ID], carry=["pageview_url"])
     counted = keep_period(nxt, period).where(F.col("next_" + PAGEVIEW_ID).isNotNull())
     return (
         counted.groupBy(F.col("pageview_url").alias("from_url"), F.col("next_pageview_url").alias("to_url"))
