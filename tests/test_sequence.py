@@ -153,3 +153,34 @@ def test_visit_numbers_drop_exact_copies_and_keep_null_keys(spark):
         (None, 7, "/home", 1),
         (None, 8, "/home", 2),
     ]
+
+
+def _shuffled_columns(df) -> list[set[str]]:
+    """The columns of the rows in each shuffle of the planned query."""
+    plans, found = [df._jdf.queryExecution().executedPlan().initialPlan()], []
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "Exchange":
+            found.append({plan.output().apply(i).name() for i in range(plan.output().size())})
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found
+
+
+def test_visit_numbers_shuffle_the_hits_once_and_their_key_once(spark, tmp_path):
+    # Made-up hits; one has nothing but a key, and one has no value at all and is left out.
+    rows = [(i % 5 or None, i, f"2013-01-0{1 + i % 3} 10:00:00", "/home") for i in range(1, 30)]
+    rows += [(1, None, None, None), (None, None, None, None)]
+    hits = spark.createDataFrame(rows, "k int, id long, ts string, url string")
+    hits.withColumn("ts", F.col("ts").cast("timestamp_ntz")).write.parquet(str(tmp_path / "hits"))
+    hits = spark.read.parquet(str(tmp_path / "hits"))
+    # A key that is never null gives a simpler plan.
+    for given, left_out in ((hits, 1), (hits.where("k is not null"), 0), (hits.withColumn("k", F.expr("ifnull(k, 9)")), 0)):
+        numbered = with_visit_numbers(given, "k", "ts", "id", drop_copies=True)
+        assert numbered.dtypes == [*given.dtypes, ("visit_no", "int")]
+        shuffled = _shuffled_columns(numbered)
+        assert shuffled and not any("k" in columns for columns in shuffled)
+        kept = [tuple(row)[:-1] for row in numbered.collect()]
+        assert len(kept) == given.count() - left_out
+        assert set(kept) == set(map(tuple, given.collect())) - ({(None,) * 4} if left_out else set())
+        plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan") == 1

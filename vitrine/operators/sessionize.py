sessionize_hits_by_gap: carry the visit id once through the shuffle of the hits

Symptom: sessionize_hits_by_gap shuffled far more data than it reads.
Evidence: Over 0.07 GB of hits it wrote 297 MB and read 466 MB of shuffle data. The hits made up 169 MB, are read twice, and held their visit id both as it is and as the value that the split by day is dealt by.
Fix: The hits carry only the value they are dealt by, from which the visit id is restored at the end. Null ids and copied hits are treated as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 673 -> 612 s, shuffle 3.02 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 538 -> 739 MB; at 6 GB of input CPU 2481 -> 1799 s, shuffle 18.51 -> 16.28 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 637 -> 437 s, shuffle 2.85 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 538 -> 739 MB.

@@ -45,13 +45,18 @@ def with_visit_numbers(
     part = [kv, kn, b]
     # The key enters as (value or 0, is null) so the join back below is a plain equi-join on the
     # very columns the hits are partitioned by, which keeps that join from shuffling the hits again.
-    d = hits.withColumns({kv: F.coalesce(F.col(key), F.lit(0)), kn: F.col(key).isNull(), b: day_bucket(ts)})
+    # The two stand for the key until the end, so the hits do not carry it twice through the shuffle.
+    rest = [c for c in cols if c != key]
+    place = [F.coalesce(F.col(key), F.lit(0)).alias(kv), F.col(key).isNull().alias(kn), day_bucket(ts).alias(b)]
+    d = hits.select(*rest, *place)
     order = [F.col(ts), F.col(order_id)]
     if drop_copies:
-        order += [F.col(c) for c in cols if c not in (ts, order_id)]
+        order += [F.col(c) for c in rest if c not in (ts, order_id)]
     w = Window.partitionBy(*part).orderBy(*order)
     if drop_copies:
-        same = reduce(lambda x, y: x & y, [F.lag(F.col(c)).over(w).eqNullSafe(F.col(c)) for c in cols])
+        # Before the first hit stands a row of nulls, so a hit without any value, not even a key, is dropped.
+        no_key = F.lag(kn, 1, True).over(w).eqNullSafe(F.col(kn))
+        same = reduce(lambda x, y: x & y, [F.lag(F.col(c)).over(w).eqNullSafe(F.col(c)) for c in rest], no_key)
         d = d.withColumn("_gs_copy", same).where(~F.col("_gs_copy")).drop("_gs_copy")
     prev = F.lag(F.col(ts)).over(w)
     d = d.withColumn("_gs_start", (prev.isNull() | _after_gap(F.col(ts), prev, gap_seconds)).cast("long"))
@@ -79,4 +84,5 @@ def with_visit_numbers(
     joined = d.join(days, part, "left")
     first_start = F.coalesce(F.col("_gs_first_start"), F.lit(1))
     number = (F.col("_gs_c") - 1 + first_start + F.coalesce(F.col("_gs_off"), F.lit(0))).cast("int")
-    return joined.select(*[F.col(c) for c in cols], number.alias(out))
+    value = F.when(~F.col(kn), F.col(kv)).cast(hits.schema[key].dataType)
+    return joined.select(*[value.alias(key) if c == key else F.col(c) for c in cols], number.alias(out))
