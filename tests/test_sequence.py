@@ -99,8 +99,11 @@ def test_page_transitions_shuffle_the_hits_only_by_visit(spark):
     ):
         found = page_transition_counts(ShopTables.from_frames(spark, website_pageviews=given))
         assert {(r.from_url, r.to_url): r.transitions for r in found.collect()} == expected
-    plan = page_transition_counts(ShopTables.from_frames(spark, website_pageviews=hits))._jdf.queryExecution()
-    assert "hashpartitioning(website_pageview_id" not in plan.executedPlan().toString()
+    # A visit id that is never null gives a simpler plan.
+    for given in (hits, hits.withColumn("website_session_id", F.expr("ifnull(website_session_id, 9)"))):
+        found = page_transition_counts(ShopTables.from_frames(spark, website_pageviews=given))
+        # The hits are shuffled for themselves and for the edges of their buckets, each time only by visit and bucket.
+        assert sum("created_at" in columns for columns in _shuffled_columns(found)) == 2
 
 
 def test_running_sums_match_plain_window(spark):

page_transition_counts: drop copied hits where the next hit is looked up

Symptom: page_transition_counts shuffled far more data than it reads.
Evidence: Over 0.07 GB of hits it wrote 514 MB and read 650 MB of shuffle data. The hits were shuffled by hit id to drop copies, then twice by visit to find the next hit.
Fix: Copies of a hit share its visit, so they are dropped after one shuffle by visit and id range, which the search for the next hit also uses. Commit 8cf8b22 began this with a forced repartition, which shuffled the hits again if the visit id can never be null; a plain window now does it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 702 -> 407 s, shuffle 5.53 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 2780 -> 1342 s, shuffle 34.70 -> 10.17 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 656 -> 389 s, shuffle 5.30 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -57,10 +57,11 @@ def distinct_by(
     rows = df.select(F.col(key), *cols)
     if not together:
         return rows.dropDuplicates([key])
+    # Copies are neighbours in the order of the key, in which a later step can read the rows as they lie.
     rest = [c for c in rows.columns if c not in (key, *together)]
-    copies = Window.partitionBy(*together, key).orderBy(*(rest or [key]))
-    nth = rows.repartition(*together).withColumn("_nth", F.row_number().over(copies))
-    return nth.where("_nth = 1").drop("_nth")
+    w = Window.partitionBy(*together).orderBy(key, *rest)
+    first = F.lag(F.lit(True)).over(w).isNull() | ~F.lag(key).over(w).eqNullSafe(F.col(key))
+    return rows.withColumn("_first", first).where("_first").drop("_first")
 
 
 def count_records(df: DataFrame, key: str) -> Column:
